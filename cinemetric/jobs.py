@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinemetric.operators import catalog as cat
-from cinemetric.operators import enrich, genres, ratings
-from cinemetric.plans import reports
+from cinemetric.operators import changes, enrich, genres, integrity, ratings
+from cinemetric.plans import loads, reports
 from cinemetric.plans.etl import CatalogLoad
+from cinemetric.plans.warehouse import Warehouse
+from cinemetric.schemas import BASE_MOVIE_COLUMNS
+from cinemetric.session import new_work_dir
 from cinemetric.sources.tables import read_inputs
 
 
@@ -242,3 +245,120 @@ def latest_user_rating(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dedupe_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     return ratings.dedupe_events(read_inputs(spark, base_dir).user_ratings)
+
+
+# -- integrity checks -------------------------------------------------------------
+
+
+def check_unique(spark: SparkSession, base_dir: str) -> DataFrame:
+    return integrity.unique_violations(read_inputs(spark, base_dir).movie_catalog)
+
+
+def check_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
+    inputs = read_inputs(spark, base_dir)
+    return integrity.null_counts(
+        {
+            "movie_catalog": inputs.movie_catalog,
+            "user_ratings": inputs.user_ratings,
+            "lookup_replies": inputs.lookup_replies,
+            "catalog_changes": inputs.catalog_changes,
+        }
+    )
+
+
+def check_range(spark: SparkSession, base_dir: str) -> DataFrame:
+    return integrity.range_violations(read_inputs(spark, base_dir).user_ratings)
+
+
+def check_foreign_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    inputs = read_inputs(spark, base_dir)
+    return integrity.orphan_ratings(inputs.user_ratings, inputs.movie_catalog)
+
+
+def integrity_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    inputs = read_inputs(spark, base_dir)
+    return integrity.integrity_profile(inputs.movie_catalog, inputs.user_ratings)
+
+
+# -- jobs that store tables ----------------------------------------------------------
+
+
+def _loaded_warehouse(spark: SparkSession, base_dir: str, label: str) -> tuple[CatalogLoad, Warehouse]:
+    load = catalog_load(spark, base_dir)
+    warehouse = Warehouse(spark, new_work_dir(spark, label))
+    loads.run_catalog_load(load, warehouse)
+    return load, warehouse
+
+
+def catalog_etl(spark: SparkSession, base_dir: str) -> DataFrame:
+    _, warehouse = _loaded_warehouse(spark, base_dir, "catalog-etl")
+    return loads.stored_table(warehouse, "movies")
+
+
+def run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    load, warehouse = _loaded_warehouse(spark, base_dir, "run-summary")
+    return loads.run_summary(load, warehouse)
+
+
+def load_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
+    load, warehouse = _loaded_warehouse(spark, base_dir, "load-incremental")
+    loads.apply_change_feed(warehouse, load.inputs.catalog_changes, load.inputs.lookup_replies)
+    return loads.stored_table(warehouse, "movies").select(*BASE_MOVIE_COLUMNS)
+
+
+def genre_ids_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
+    load, warehouse = _loaded_warehouse(spark, base_dir, "genre-ids")
+    loads.apply_change_feed(warehouse, load.inputs.catalog_changes, load.inputs.lookup_replies)
+    return loads.stored_table(warehouse, "genres")
+
+
+def cascade_delete(spark: SparkSession, base_dir: str, movie_ids=(1,), genre_ids=()) -> DataFrame:
+    _, warehouse = _loaded_warehouse(spark, base_dir, "cascade-delete")
+    loads.cascade_delete(warehouse, list(movie_ids), list(genre_ids))
+    return loads.stored_counts(warehouse)
+
+
+def load_layout(spark: SparkSession, base_dir: str) -> DataFrame:
+    _, warehouse = _loaded_warehouse(spark, base_dir, "layout-source")
+    target = Warehouse(spark, new_work_dir(spark, "layout"))
+    loads.store_with_layout(warehouse, target)
+    return loads.stored_counts(target).select(
+        F.when(F.col("table_name") == "Movies", "movies")
+        .when(F.col("table_name") == "Ratings", "ratings")
+        .when(F.col("table_name") == "Genres", "genres")
+        .otherwise("movie_genres")
+        .alias("table_name"),
+        "record_count",
+    )
+
+
+def ratings_incremental_load(spark: SparkSession, base_dir: str, mark=None) -> DataFrame:
+    load = catalog_load(spark, base_dir)
+    warehouse = Warehouse(spark, new_work_dir(spark, "ratings-incremental"))
+    _, appended = loads.append_new_ratings(warehouse, load.inputs.user_ratings, load.movie_ids, mark, load.hot_movies)
+    return appended
+
+
+def ratings_strict_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    load = catalog_load(spark, base_dir)
+    warehouse = Warehouse(spark, new_work_dir(spark, "ratings-strict"))
+    loads.strict_ratings_load(warehouse, load.inputs.user_ratings, load.movie_ids, load.hot_movies)
+    return warehouse.read("strict_rating_checks")
+
+
+# -- change feed ---------------------------------------------------------------------
+
+DEFAULT_AS_OF = "2026-10-01 00:00:00"
+
+
+def catalog_snapshot_asof(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Catalog at ``as_of`` (a UTC time): loaded movies with every change up to then applied."""
+    load = catalog_load(spark, base_dir)
+    instant = F.to_timestamp(F.lit(f"{as_of} +00:00"), "yyyy-MM-dd HH:mm:ss XXX")
+    kept = changes.valid_changes(load.inputs.catalog_changes).where(F.col("changed_at") <= instant)
+    return changes.apply_changes(load.movies_base, kept)
+
+
+def movie_history_scd(spark: SparkSession, base_dir: str) -> DataFrame:
+    load = catalog_load(spark, base_dir)
+    return changes.history(load.movies_base, changes.valid_changes(load.inputs.catalog_changes))
