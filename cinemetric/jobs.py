@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinemetric import schemas
 from cinemetric.operators import catalog as cat
 from cinemetric.operators import changes, enrich, genres, integrity, ratings
 from cinemetric.plans import loads, reports
@@ -19,7 +20,8 @@ from cinemetric.plans.etl import CatalogLoad
 from cinemetric.plans.warehouse import Warehouse
 from cinemetric.schemas import BASE_MOVIE_COLUMNS
 from cinemetric.session import new_work_dir
-from cinemetric.sources.tables import read_inputs
+from cinemetric.sources.tables import read_inputs, table_path
+from cinemetric.streaming import jobs as streams
 
 
 def catalog_load(spark: SparkSession, base_dir: str) -> CatalogLoad:
@@ -362,3 +364,56 @@ def catalog_snapshot_asof(spark: SparkSession, base_dir: str, as_of: str = DEFAU
 def movie_history_scd(spark: SparkSession, base_dir: str) -> DataFrame:
     load = catalog_load(spark, base_dir)
     return changes.history(load.movies_base, changes.valid_changes(load.inputs.catalog_changes))
+
+
+# -- streams -------------------------------------------------------------------------
+
+
+def _stream_dirs(spark: SparkSession, label: str) -> tuple[str, str]:
+    work = new_work_dir(spark, label)
+    return f"{work}/out", f"{work}/checkpoint"
+
+
+def stream_movie_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    load = catalog_load(spark, base_dir)
+    out, chk = _stream_dirs(spark, "stream-movie-totals")
+    stream = streams.file_stream(spark, table_path(base_dir, "user_ratings"), schemas.USER_RATINGS)
+    return streams.keep_movie_totals(stream, load.movie_ids, out, chk)
+
+
+def stream_daily_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    out, chk = _stream_dirs(spark, "stream-daily-counts")
+    stream = streams.file_stream(spark, table_path(base_dir, "user_ratings"), schemas.USER_RATINGS)
+    return streams.keep_daily_counts(stream, out, chk)
+
+
+def stream_late_drop(spark: SparkSession, base_dir: str) -> DataFrame:
+    out, chk = _stream_dirs(spark, "stream-late-drop")
+    stream = streams.file_stream(spark, table_path(base_dir, "user_ratings"), schemas.USER_RATINGS)
+    return streams.hourly_counts_with_watermark(stream, out, chk)
+
+
+def stream_ratings_dedupe(spark: SparkSession, base_dir: str) -> DataFrame:
+    out, chk = _stream_dirs(spark, "stream-dedupe")
+    stream = streams.file_stream(spark, table_path(base_dir, "user_ratings"), schemas.USER_RATINGS)
+    return streams.first_arrivals(stream, out, chk)
+
+
+def stream_trending_movies(spark: SparkSession, base_dir: str) -> DataFrame:
+    load = catalog_load(spark, base_dir)
+    out, chk = _stream_dirs(spark, "stream-trending")
+    stream = streams.file_stream(spark, table_path(base_dir, "user_ratings"), schemas.USER_RATINGS)
+    return streams.top_per_week(streams.weekly_movie_counts(stream, load.movie_ids, out, chk))
+
+
+def stream_catalog_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    load = catalog_load(spark, base_dir)
+    out, chk = _stream_dirs(spark, "stream-catalog")
+    return streams.stream_catalog_upsert(
+        spark, load.movies_base, table_path(base_dir, "catalog_changes"), Warehouse(spark, out), chk
+    )
+
+
+def stream_latest_reply(spark: SparkSession, base_dir: str) -> DataFrame:
+    out, chk = _stream_dirs(spark, "stream-replies")
+    return streams.stream_latest_reply(spark, table_path(base_dir, "lookup_replies"), Warehouse(spark, out), chk)
