@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from cinemetric import schemas
 from cinemetric.operators import catalog as cat
-from cinemetric.operators import changes, enrich, genres, integrity, ratings
-from cinemetric.plans import loads, reports
+from cinemetric.operators import changes, clusters, enrich, genres, integrity, models, ratings, sketches
+from cinemetric.operators.skew import salted_join
+from cinemetric.plans import loads, reports, suite
 from cinemetric.plans.etl import CatalogLoad
 from cinemetric.plans.warehouse import Warehouse
 from cinemetric.schemas import BASE_MOVIE_COLUMNS
@@ -417,3 +418,107 @@ def stream_catalog_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_latest_reply(spark: SparkSession, base_dir: str) -> DataFrame:
     out, chk = _stream_dirs(spark, "stream-replies")
     return streams.stream_latest_reply(spark, table_path(base_dir, "lookup_replies"), Warehouse(spark, out), chk)
+
+
+# -- approximate aggregates, samples and models -----------------------------------------
+
+
+def approx_distinct_raters(spark: SparkSession, base_dir: str) -> DataFrame:
+    load = catalog_load(spark, base_dir)
+    return sketches.approx_distinct(load.inputs.user_ratings, "movieId", "userId").join(load.movie_ids, "movieId")
+
+
+def approx_heavy_hitter_movies(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.heavy_hitters(read_inputs(spark, base_dir).user_ratings, "movieId")
+
+
+def approx_rating_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    load = catalog_load(spark, base_dir)
+    rows = salted_join(
+        load.ratings.where(F.col("rating").isNotNull()).select("movieId", "rating"),
+        load.named_links,
+        "movieId",
+        "inner",
+        load.hot_movies,
+    )
+    return sketches.grouped_quartiles(rows, "genre_name", "rating")
+
+
+def stratified_rating_sample(spark: SparkSession, base_dir: str, fraction: float = 0.01) -> DataFrame:
+    return sketches.stratified_sample(read_inputs(spark, base_dir).user_ratings, "rating", fraction)
+
+
+# Ratings given before this instant (2024-01-01 UTC) train the rating model.
+TRAIN_BEFORE = 1_704_067_200
+
+
+def labelled_ratings(load: CatalogLoad) -> DataFrame:
+    latest = ratings.latest_ratings(load.inputs.user_ratings)
+    return latest.join(load.movie_ids, "movieId").where(F.col("rating").between(0.5, 5.0))
+
+
+def rating_prediction(spark: SparkSession, base_dir: str) -> DataFrame:
+    load = catalog_load(spark, base_dir)
+    labelled = labelled_ratings(load)
+    train = labelled.where(F.col("timestamp") < TRAIN_BEFORE)
+    test = (
+        labelled.where(F.col("timestamp").isNull() | (F.col("timestamp") >= TRAIN_BEFORE))
+        .join(train.select("userId").distinct(), "userId", "left_semi")
+        .join(train.select("movieId").distinct(), "movieId", "left_semi")
+    )
+    mu, user_b, movie_b = models.fit_biases(train, hot_movies=load.hot_movies, hot_users=load.hot_users)
+    return models.predict(test.select("userId", "movieId"), mu, user_b, movie_b)
+
+
+def user_recommendations_topk(spark: SparkSession, base_dir: str) -> DataFrame:
+    load = catalog_load(spark, base_dir)
+    labelled = labelled_ratings(load)
+    _, _, movie_b = models.fit_biases(labelled, hot_movies=load.hot_movies, hot_users=load.hot_users)
+    return models.recommend_unrated(load.ratings, movie_b, load.movie_ids, 10, load.hot_users)
+
+
+def user_taste_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    load = catalog_load(spark, base_dir)
+    affinity = reports.user_genre_affinity(load.ratings, load.named_links, load.hot_movies)
+    return models.taste_clusters(affinity, load.genres)
+
+
+def duplicate_title_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    keyed = catalog_load(spark, base_dir).movies_keyed.where(F.col("lookup_title").isNotNull())
+    return clusters.title_clusters(keyed.select("movieId", "year", F.col("lookup_title").alias("clean_title")))
+
+
+# -- report suite and ad hoc SQL --------------------------------------------------------
+
+
+def report_suite(spark: SparkSession, base_dir: str) -> DataFrame:
+    _, warehouse = _loaded_warehouse(spark, base_dir, "report-suite")
+    tables = {name: loads.stored_table(warehouse, name) for name in loads.STORED_TABLES}
+    return suite.run_report_suite(spark, tables, new_work_dir(spark, "report-results"))
+
+
+# An example of the ad hoc questions users ask of the loaded tables.
+EXAMPLE_SQL = """
+SELECT g.genre_name, ROUND(AVG(r.rating), 2) AS avg_rating, COUNT(r.rating) AS num_ratings
+FROM genres g
+JOIN movie_genres mg ON g.genre_id = mg.genre_id
+JOIN ratings r ON r.movieId = mg.movie_id
+GROUP BY g.genre_name
+ORDER BY avg_rating DESC, g.genre_name
+"""
+
+
+def adhoc_sql(spark: SparkSession, base_dir: str, sql: str = EXAMPLE_SQL) -> DataFrame:
+    load = catalog_load(spark, base_dir)
+    suite.register_views(spark, load.tables())
+    return spark.sql(sql)
+
+
+def lookup_fetch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Response table of the catalog's lookup keys, answered from the stored replies."""
+    load = catalog_load(spark, base_dir)
+    warehouse = Warehouse(spark, new_work_dir(spark, "lookup-fetch"))
+    tx = warehouse.begin()
+    tx.replace("responses", load.responses)
+    tx.commit()
+    return warehouse.read("responses")
