@@ -75,7 +75,7 @@ def fetch_replies(
                     status, body = fetch(t, year)
                 except Exception:
                     status, body = None, None
-                rows.append((t, year, status, body, pd.Timestamp(clock(), unit="s", tz="UTC")))
+                rows.append((t, year, status, body, pd.Timestamp(int(clock() * 1_000_000), unit="us", tz="UTC")))
             out = pd.DataFrame(rows, columns=["t", "y", "status", "body", "fetched_at"])
             out["y"] = out["y"].astype("Int64")
             out["status"] = out["status"].astype("Int64")

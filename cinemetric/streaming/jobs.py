@@ -33,16 +33,21 @@ from cinemetric.plans.warehouse import Warehouse
 
 
 def file_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream over ``path``, which may name a folder or one Parquet file.
+    """A file stream over ``path``: a folder, a glob, or one Parquet file.
 
-    The last character is written as a one-character glob class, which
-    matches the same path but lets the stream source accept a plain file.
+    The stream source needs a folder or a glob, so a single file is named by
+    a glob that matches only it (its last character as a one-character
+    class); the check lists files without reading data.
     """
     p = path.rstrip("/")
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(p[:-1] + "[" + p[-1] + "]")
+    if not any(ch in p for ch in "*?[{"):
+        files = spark.read.schema(schema).parquet(p).inputFiles()
+        if len(files) == 1 and files[0].rstrip("/").endswith(p):
+            p = p[:-1] + "[" + p[-1] + "]"
+    return reader.parquet(p)
 
 
 class KeyedLog:
