@@ -11,15 +11,20 @@ task, so large inputs should come as many files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from cinemetric import schemas
 
+# Marks a quoted empty field while parsing, so that it reads as '' while an
+# empty unquoted field reads as NULL.
+QUOTED_EMPTY = "\u0000quoted-empty\u0000"
+
 RATINGS_CSV = StructType([f for f in schemas.USER_RATINGS.fields if f.name != "received_at"])
 
 
 def read_csv(spark: SparkSession, path: str | list[str], schema: StructType, multi_line: bool = False) -> DataFrame:
-    return (
+    raw = (
         spark.read.schema(schema)
         .option("header", True)
         .option("enforceSchema", False)
@@ -29,8 +34,17 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: StructType, mul
         .option("multiLine", multi_line)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("emptyValue", QUOTED_EMPTY)
         .csv(path)
     )
+    return raw.select(
+        *[
+            F.when(F.col(f.name) == QUOTED_EMPTY, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, StringType)
+            else F.col(f.name)
+            for f in schema.fields
+        ]
+    )
 
 
 def read_catalog_csv(spark: SparkSession, path: str | list[str], multi_line: bool = True) -> DataFrame:
