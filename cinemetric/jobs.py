@@ -34,12 +34,12 @@ def catalog_load(spark: SparkSession, base_dir: str) -> CatalogLoad:
 
 def top_rated_movie(spark: SparkSession, base_dir: str) -> DataFrame:
     load = catalog_load(spark, base_dir)
-    return reports.top_rated_movie(load.movies_base, load.totals)
+    return reports.top_rated_movie(load.movies_base, load.all_totals)
 
 
 def top_genres(spark: SparkSession, base_dir: str) -> DataFrame:
     load = catalog_load(spark, base_dir)
-    return reports.top_genres(load.totals, load.named_links)
+    return reports.top_genres(load.all_totals, load.named_links)
 
 
 def top_director(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -48,12 +48,12 @@ def top_director(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ratings_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
     load = catalog_load(spark, base_dir)
-    return reports.ratings_by_year(load.movies_base, load.totals)
+    return reports.ratings_by_year(load.movies_base, load.all_totals)
 
 
 def most_rated_movies(spark: SparkSession, base_dir: str) -> DataFrame:
     load = catalog_load(spark, base_dir)
-    return reports.most_rated_movies(load.movies_base, load.totals)
+    return reports.most_rated_movies(load.movies_base, load.all_totals)
 
 
 def genres_by_decade(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -147,22 +147,22 @@ def movie_rating_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def genre_rating_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     load = catalog_load(spark, base_dir)
-    return reports.genre_rating_stats(load.genres, load.named_links, load.totals)
+    return reports.genre_rating_stats(load.genres, load.named_links, load.all_totals)
 
 
 def top_movies_per_genre(spark: SparkSession, base_dir: str) -> DataFrame:
     load = catalog_load(spark, base_dir)
-    return reports.top_movies_per_genre(load.movies_base, load.totals, load.named_links)
+    return reports.top_movies_per_genre(load.movies_base, load.all_totals, load.named_links)
 
 
 def best_movie_per_year(spark: SparkSession, base_dir: str) -> DataFrame:
     load = catalog_load(spark, base_dir)
-    return reports.best_movie_per_year(load.movies_base, load.totals)
+    return reports.best_movie_per_year(load.movies_base, load.all_totals)
 
 
 def director_filmography(spark: SparkSession, base_dir: str) -> DataFrame:
     load = catalog_load(spark, base_dir)
-    return reports.director_filmography(load.movies, load.totals)
+    return reports.director_filmography(load.movies, load.all_totals)
 
 
 def genre_cooccurrence(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -190,7 +190,7 @@ def decade_genre_share(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def movie_rank_in_decade(spark: SparkSession, base_dir: str) -> DataFrame:
     load = catalog_load(spark, base_dir)
-    return reports.movie_rank_in_decade(load.movies_base, load.totals)
+    return reports.movie_rank_in_decade(load.movies_base, load.all_totals)
 
 
 def genre_trend_by_rating_year(spark: SparkSession, base_dir: str) -> DataFrame:

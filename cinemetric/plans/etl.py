@@ -97,6 +97,15 @@ class CatalogLoad:
             self.inputs.user_ratings.select(*RATING_COLUMNS), self.movie_ids, self.hot_movies
         )
 
+    @cached_property
+    def all_totals(self) -> DataFrame:
+        """Per-movie totals of all ratings, orphans included.
+
+        Reports that inner-join the movies (or the bridge) drop orphan movies
+        themselves, so they use this and skip a second catalog join.
+        """
+        return ratings.movie_totals(self.inputs.user_ratings)
+
     @cached_property
     def totals(self) -> DataFrame:
         """Per-movie rating totals of loaded movies, the base of the rating reports."""
