@@ -1,8 +1,8 @@
 """Distributed, rate-limited calls to the movie-metadata web service.
 
-The reference behaviour is one GET per movie with a pause before each call,
-a 10 s timeout and no retry; a failure gives a default record and the run
-goes on.  Here the distinct lookup keys are spread over ``partitions`` tasks
+The service takes one GET per movie key, with a pause before each call, a
+10 s timeout and no retry; a failure gives a default record and the run goes
+on.  The distinct lookup keys are spread over ``partitions`` tasks
 that call the service through ``mapInPandas``.  Each task pauses
 ``partitions * delay`` seconds before every call, so all tasks together stay
 under one call per ``delay`` seconds.  A call that raises or times out gives a
@@ -32,7 +32,7 @@ REPLY_SCHEMA = "t string, y int, status int, body string, fetched_at timestamp"
 
 
 def http_fetcher(endpoint: str, api_key: str, timeout: float = DEFAULT_TIMEOUT) -> Fetch:
-    """A fetch function for an OMDb-style endpoint: ``GET ?t=..&y=..&type=movie&apikey=..``.
+    """A fetch function for a metadata endpoint taking ``t``, ``y``, ``type`` and ``apikey``.
 
     Errors are reduced to a NULL status so that neither the key nor the URL
     is ever logged or stored.
