@@ -26,12 +26,12 @@ from cinemetric.llm.components import connected_components
 from cinemetric.llm.tables import stored
 
 MIN_COSINE = 0.93
-SHARD_ROWS = 8000
+SHARD_ROWS = 250
 MAX_PIVOTS = 20_000
 OVERLAP = 3
-DEGREE = 24
-CANDIDATES = 64
-BEAM = 12
+DEGREE = 12
+CANDIDATES = 40
+BEAM = 8
 SPREAD = 0.05  # how far below the range the search still spreads
 AUDIT_ROWS = 400
 MIN_RECALL = 0.98
@@ -134,7 +134,7 @@ def _build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def range_search(units: np.ndarray, lists: np.ndarray, queries: np.ndarray, least: float) -> np.ndarray:
     """Mask of the vectors within range of each query; lists are neighbours, padded with -1."""
-    n, rows = len(units), np.arange(len(queries))
+    n = len(units)
     medoid = int((units @ units.mean(axis=0)).argmax())
     cosines = np.full((len(queries), n), -2.0)  # of all vectors seen
     cosines[:, medoid] = units[queries] @ units[medoid]
@@ -145,19 +145,18 @@ def range_search(units: np.ndarray, lists: np.ndarray, queries: np.ndarray, leas
         around = lists[node]
         query = np.repeat(query, around.shape[1])[around.ravel() >= 0]
         around = around[around >= 0]
-        fresh = np.unique((query * n + around)[cosines[query, around] == -2])
-        query, around = np.divmod(fresh, n)
+        fresh = cosines[query, around] == -2
+        query, around = query[fresh], around[fresh]
         cosines[query, around] = np.einsum("ij,ij->i", units[queries[query]], units[around])
 
-    walking = rows
-    while len(walking):  # greedy walk: expand the best vector of the beam until all of it is expanded
+    walking = np.arange(len(queries))
+    while len(walking):  # greedy walk: expand each query's beam until all of it is expanded
         seen = cosines[walking]
         beam = np.argpartition(-seen, min(BEAM, n - 1), axis=1)[:, :BEAM]
-        open_beam = np.where(done[walking[:, None], beam], -2, np.take_along_axis(seen, beam, axis=1))
-        best = open_beam.argmax(axis=1)
-        going = open_beam[np.arange(len(walking)), best] > -2
-        node, walking = beam[np.arange(len(walking)), best][going], walking[going]
-        look(walking, node)
+        fresh = ~done[walking[:, None], beam] & (np.take_along_axis(seen, beam, axis=1) > -2)
+        at, place = np.nonzero(fresh)
+        look(walking[at], beam[at, place])
+        walking = walking[fresh.any(axis=1)]
     while True:  # range expansion
         query, node = np.nonzero((cosines >= least - SPREAD) & ~done)
         if not len(query):
