@@ -16,8 +16,12 @@ def reply_object(body: Column) -> Column:
 
     Non-string members keep their JSON text, and an explicit JSON null stays a
     key with a NULL value, so an absent member can be told from a null one.
+    The body is read as the only element of an array, which rules out text
+    after the object.
     """
-    return F.from_json(body, "map<string,string>")
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    read = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string,string>>", strict)
+    return F.when(F.size(read) == 1, F.try_element_at(read, F.lit(1)))
 
 
 def reply_hit(status: Column, obj: Column) -> Column:

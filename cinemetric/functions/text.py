@@ -80,5 +80,5 @@ def numeric_prefix(text: Column) -> Column:
 
 def runtime_minutes(text: Column) -> Column:
     """Minutes from a runtime of the exact form ``<ASCII digits> min``."""
-    digits = F.regexp_extract(text, r"^([0-9]+) min$", 1)
+    digits = F.regexp_extract(text, r"\A([0-9]+) min\z", 1)
     return F.when(digits != "", digits.try_cast("int"))

@@ -143,10 +143,11 @@ def arrival_report(ratings: DataFrame) -> DataFrame:
     """Per UTC month of arrival: rows, late (over a day), early and missing-time counts."""
     arrived = timecols.instant_seconds(F.col("received_at"))
     ts = F.col("timestamp")
+    delay = F.unix_micros("received_at") - ts * 1_000_000
     return ratings.groupBy(timecols.utc_month(arrived).alias("month")).agg(
         F.count(F.lit(1)).alias("row_count"),
-        F.count_if(arrived - ts > timecols.SECONDS_PER_DAY).alias("late_count"),
-        F.count_if(arrived < ts).alias("early_count"),
+        F.count_if(delay > timecols.SECONDS_PER_DAY * 1_000_000).alias("late_count"),
+        F.count_if(delay < 0).alias("early_count"),
         F.count_if(ts.isNull()).alias("missing_time_count"),
     )
 
@@ -205,7 +206,7 @@ def activity_cohorts(ratings: DataFrame) -> DataFrame:
     active = rows.select("userId", timecols.month_index(F.col("timestamp")).alias("_m")).distinct()
     first = active.groupBy("userId").agg(F.min("_m").alias("_c"))
     cohort_month = F.date_format(
-        F.make_date((F.col("_c") / 12).cast("int") + 1970, F.pmod(F.col("_c"), F.lit(12)) + 1, F.lit(1)),
+        F.make_date(F.floor(F.col("_c") / 12).cast("int") + 1970, F.pmod(F.col("_c"), F.lit(12)) + 1, F.lit(1)),
         "yyyy-MM",
     )
     return (

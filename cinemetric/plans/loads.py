@@ -45,6 +45,7 @@ def run_catalog_load(load: CatalogLoad, warehouse: Warehouse) -> int:
     tx.replace("genres", written.genres)
     tx.replace("movie_genres", written.movie_genres)
     tx.replace("ratings", written.ratings.select(*RATING_COLUMNS))
+    tx.set_mark("ratings", arrival_mark(load.inputs.user_ratings))
     _check({name: tx.staged(name) for name in STORED_TABLES})
     return tx.commit()
 
@@ -179,6 +180,13 @@ def stored_table(warehouse: Warehouse, name: str) -> DataFrame:
     return df.select(*order) if order else df
 
 
+def arrival_mark(user_ratings: DataFrame, before: str | int | None = None) -> str | None:
+    """The greatest ``received_at`` in microseconds since 1970, or ``before`` if that is later."""
+    latest = user_ratings.agg(F.max(F.unix_micros("received_at"))).first()[0]
+    known = [int(m) for m in (latest, before) if m is not None]
+    return str(max(known)) if known else None
+
+
 def append_new_ratings(
     warehouse: Warehouse, user_ratings: DataFrame, movie_ids: DataFrame, mark=None, hot: list | None = None
 ) -> tuple[int, DataFrame]:
@@ -188,23 +196,23 @@ def append_new_ratings(
     four stored columns, so older and newer files read alike.
 
     Appended rows are those of loaded movies with ``received_at`` strictly
-    after the mark; the new mark is the greatest ``received_at`` of all rows
-    read.  Rows and mark are published in one commit, so a rerun after a stop
-    appends nothing twice.
+    after the mark, which counts microseconds since 1970 and so means the same
+    in every time zone; the new mark is the greatest ``received_at`` of all
+    rows read and never lies before the old one.  Rows and mark are published
+    in one commit, so a rerun after a stop appends nothing twice.
     """
     table = "ratings"
     if mark is None:
         mark = warehouse.marks().get(table)
     rows = user_ratings
     if mark is not None:
-        rows = rows.where(F.col("received_at") > F.lit(mark).cast("timestamp"))
-    new_mark = user_ratings.agg(F.max("received_at")).first()[0]
+        rows = rows.where(F.unix_micros("received_at") > int(mark))
     appended = salted_join(rows, movie_ids.select("movieId"), "movieId", "left_semi", hot).select(
         *RATING_COLUMNS, "received_at"
     )
     tx = warehouse.begin()
     path = tx.append(table, appended)
-    tx.set_mark(table, None if new_mark is None else new_mark.isoformat())
+    tx.set_mark(table, arrival_mark(user_ratings, mark))
     version = tx.commit()
     return version, warehouse.spark.read.parquet(path)
 

@@ -31,6 +31,12 @@ Fetch = Callable[[str, "int | None"], "tuple[int | None, str | None]"]
 REPLY_SCHEMA = "t string, y int, status int, body string, fetched_at timestamp"
 
 
+def request_url(endpoint: str, api_key: str, title: str, year: int | None) -> str:
+    """Address of one lookup: the movie's title, its year where known, and the caller's key."""
+    wanted = [("type", "movie"), ("t", title), ("y", year), ("apikey", api_key)]
+    return endpoint + "?" + urllib.parse.urlencode([(name, value) for name, value in wanted if value is not None])
+
+
 def http_fetcher(endpoint: str, api_key: str, timeout: float = DEFAULT_TIMEOUT) -> Fetch:
     """A fetch function for a metadata endpoint taking ``t``, ``y``, ``type`` and ``apikey``.
 
@@ -39,12 +45,8 @@ def http_fetcher(endpoint: str, api_key: str, timeout: float = DEFAULT_TIMEOUT)
     """
 
     def fetch(title: str, year: int | None) -> tuple[int | None, str | None]:
-        params = {"t": title, "type": "movie", "apikey": api_key}
-        if year:
-            params["y"] = str(int(year))
-        url = f"{endpoint}?{urllib.parse.urlencode(params)}"
         try:
-            with urllib.request.urlopen(url, timeout=timeout) as resp:
+            with urllib.request.urlopen(request_url(endpoint, api_key, title, year), timeout=timeout) as resp:
                 return resp.status, resp.read().decode("utf-8", errors="replace")
         except urllib.error.HTTPError as err:
             return err.code, None

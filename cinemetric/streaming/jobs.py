@@ -17,6 +17,7 @@ State and progress live in the checkpoint folder given by the caller.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -74,6 +75,11 @@ def run_to_completion(stream_writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+def stream_name(checkpoint: str) -> str:
+    """A name for the stream that a checkpoint folder belongs to; batch ids count within it."""
+    return hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:12]
+
+
 def _keyed_sink(log: KeyedLog) -> Callable[[DataFrame, int], None]:
     return lambda batch, batch_id: log.write_batch(batch, batch_id)
 
@@ -93,7 +99,7 @@ def movie_totals_stream(ratings: DataFrame, movie_ids: DataFrame) -> DataFrame:
 
 def keep_movie_totals(ratings: DataFrame, movie_ids: DataFrame, out_root: str, checkpoint: str) -> DataFrame:
     """Keep per-movie totals current in ``out_root``; returns the current totals."""
-    log = KeyedLog(ratings.sparkSession, out_root, ["movieId"])
+    log = KeyedLog(ratings.sparkSession, f"{out_root}/{stream_name(checkpoint)}", ["movieId"])
     writer = movie_totals_stream(ratings, movie_ids).writeStream.outputMode("update").foreachBatch(_keyed_sink(log))
     run_to_completion(writer, checkpoint)
     return log.current().select("movieId", "row_count", "rating_count", "rating_sum")
@@ -107,7 +113,7 @@ def keep_daily_counts(ratings: DataFrame, out_root: str, checkpoint: str) -> Dat
         .groupBy(day)
         .agg(F.count(F.lit(1)).alias("row_count"), F.count("rating").alias("rating_count"), F.sum("rating").alias("rating_sum"))
     )
-    log = KeyedLog(ratings.sparkSession, out_root, ["day_start"])
+    log = KeyedLog(ratings.sparkSession, f"{out_root}/{stream_name(checkpoint)}", ["day_start"])
     run_to_completion(agg.writeStream.outputMode("update").foreachBatch(_keyed_sink(log)), checkpoint)
     return log.current().select(
         "day_start", "row_count", "rating_count", F.try_divide(F.col("rating_sum"), F.col("rating_count")).alias("avg_rating")
@@ -117,10 +123,13 @@ def keep_daily_counts(ratings: DataFrame, out_root: str, checkpoint: str) -> Dat
 def hourly_counts_with_watermark(ratings: DataFrame, out_path: str, checkpoint: str, delay: str = "1 day") -> DataFrame:
     """Hourly event-time counts; ratings later than the watermark ``delay`` are dropped.
 
+    A rating dated after its own arrival counts in the hour it arrived, so a
+    wrong clock cannot push the watermark past ratings that are on time.
     Windows are emitted once, when the watermark passes their end, to an
     append-only Parquet sink (exactly-once through its own commit log).
     """
-    events = ratings.where(F.col("timestamp").isNotNull()).withColumn("event_time", F.timestamp_seconds("timestamp"))
+    given = F.least(F.timestamp_seconds("timestamp"), F.col("received_at"))
+    events = ratings.where(F.col("timestamp").isNotNull()).withColumn("event_time", given)
     counts = (
         events.withWatermark("event_time", delay)
         .groupBy(F.window("event_time", "1 hour"))
@@ -143,7 +152,7 @@ def first_arrivals(ratings: DataFrame, out_root: str, checkpoint: str) -> DataFr
     compared with NULLs equal.
     """
     agg = ratings.groupBy(*EVENT_KEYS).agg(F.min("received_at").alias("received_at"))
-    log = KeyedLog(ratings.sparkSession, out_root, EVENT_KEYS)
+    log = KeyedLog(ratings.sparkSession, f"{out_root}/{stream_name(checkpoint)}", EVENT_KEYS)
     run_to_completion(agg.writeStream.outputMode("update").foreachBatch(_keyed_sink(log)), checkpoint)
     return log.current().select(*EVENT_KEYS, "received_at")
 
@@ -159,7 +168,7 @@ def weekly_movie_counts(ratings: DataFrame, movie_ids: DataFrame, out_root: str,
     agg = known.groupBy(timecols.floor_to(F.col("timestamp"), WEEK).alias("window_start"), "movieId").agg(
         F.count(F.lit(1)).alias("rating_count")
     )
-    log = KeyedLog(ratings.sparkSession, out_root, ["window_start", "movieId"])
+    log = KeyedLog(ratings.sparkSession, f"{out_root}/{stream_name(checkpoint)}", ["window_start", "movieId"])
     run_to_completion(agg.writeStream.outputMode("update").foreachBatch(_keyed_sink(log)), checkpoint)
     return log.current()
 
@@ -246,7 +255,7 @@ def stream_catalog_upsert(
     def merge(batch: DataFrame, batch_id: int) -> None:
         _merge_once(
             warehouse,
-            "catalog_stream_batch",
+            f"catalog_stream_batch/{stream_name(checkpoint)}",
             batch_id,
             lambda: {CATALOG_TABLE: merge_catalog_batch(warehouse.read(CATALOG_TABLE), batch)},
         )
@@ -272,7 +281,7 @@ def stream_latest_reply(
                 rows = warehouse.read(REPLY_TABLE).unionByName(rows)
             return {REPLY_TABLE: latest_replies(rows)}
 
-        _merge_once(warehouse, "reply_stream_batch", batch_id, merged)
+        _merge_once(warehouse, f"reply_stream_batch/{stream_name(checkpoint)}", batch_id, merged)
 
     stream = file_stream(spark, replies_path, schemas.LOOKUP_REPLIES, max_files_per_trigger)
     run_to_completion(stream.writeStream.foreachBatch(merge), checkpoint)
