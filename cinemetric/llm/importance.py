@@ -83,7 +83,7 @@ def _weigh(ratios: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
             grams, row = _grams(batch.column("text"))
-            weight = np.bincount(row, weights=ratios[grams], minlength=batch.num_rows)
+            weight = np.bincount(row, weights=ratios[grams], minlength=batch.num_rows).astype(np.float64)
             n = np.bincount(row, minlength=batch.num_rows)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(n), pa.array(weight)], names=["doc_id", "n_grams", "log_weight"]

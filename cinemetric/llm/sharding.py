@@ -34,7 +34,7 @@ def _numbered(rows: DataFrame, group: str, name: str) -> DataFrame:
 def _propagate(cells: DataFrame, quota: int, shards: int, salt: int) -> DataFrame:
     """One round: cells move to where most of their group is, within the shards' quotas."""
     votes = cells.groupBy("group", "shard").agg(F.sum("n").alias("votes"))
-    liked = Window.partitionBy("group").orderBy(F.desc("votes"), "shard")
+    liked = Window.partitionBy("group").orderBy(F.desc("votes"), F.xxhash64(F.lit(salt), "group", "shard"))
     total = F.sum("votes").over(Window.partitionBy("group"))
     homes = votes.select(
         "group",

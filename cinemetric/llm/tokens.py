@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 700_000
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -20,33 +21,62 @@ def tokenizer_json(path: str | None = None) -> str:
         return file.read()
 
 
+_POINT = re.compile(rb"(?<=[a-z])([.,])(?=\s|$)")
+
+
+def _words(text: bytes) -> list[bytes]:
+    """Words in lower case, with the point or comma after a word on its own, so that fewer words differ."""
+    return text.split() if b"<|" in text else _POINT.sub(rb" \1", text.lower()).split()
+
+
 class WordEncoder:
     """Encodes texts word by word and remembers the ids of recent words.
 
-    The tokenizer must treat a run of ASCII white space as a plain boundary, so
-    that a text's ids are those of its words in order.
+    The tokenizer must ignore case, treat a run of ASCII white space as a plain
+    boundary and never join letters with points or commas, so that a text's ids
+    are those of its words in order.
     """
 
     def __init__(self, definition: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[bytes, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=bool)
+        self.ends[[code for token, code in vocabulary.items() if token.endswith("</w>")]] = True
+
+    def _plain(self, words: list[str]) -> list[bytes] | None:
+        """Ids of words of letters only, read off one text at the tokens that end a word."""
+        coded = self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0]
+        ids = np.array(coded.ids, dtype="<u4")
+        ends = (np.flatnonzero(self.ends[ids]) + 1) * 4
+        if len(ends) != len(words):  # a letter fell apart, or this tokenizer doesn't mark word ends
+            return None
+        data, ends = ids.tobytes(), ends.tolist()
+        return [data[lo:hi] for lo, hi in zip([0, *ends[:-1]], ends)]
 
     def learn(self, words: set[bytes]) -> None:
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         new = [word for word in words if word not in self.known]
-        coded = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-        for word, code in zip(new, coded):
-            self.known[word] = np.array(code.ids, dtype="<u4").tobytes()
+        texts = b" ".join(new).decode().split(" ") if new else []
+        letters = [k for k, text in enumerate(texts) if text.isalpha()]
+        coded = self._plain([texts[k] for k in letters]) if letters else []
+        if coded is None:
+            letters, coded = [], []
+        self.known.update(zip([new[k] for k in letters], coded))
+        taken = set(letters)
+        rest = [k for k in range(len(new)) if k not in taken]
+        for k, code in zip(rest, self.tokenizer.encode_batch_fast([texts[k] for k in rest], add_special_tokens=False)):
+            self.known[new[k]] = np.array(code.ids, dtype="<u4").tobytes()
 
     def encode(self, texts: pa.Array, end_id: int) -> list[bytes]:
         """Little-endian 32-bit ids of each text and end_id; null counts as empty."""
         end = np.array([end_id], dtype="<u4").tobytes()
-        split = [text.split() for text in texts.cast(pa.large_binary()).fill_null(b"").to_pylist()]
+        split = [_words(text) for text in texts.cast(pa.large_binary()).fill_null(b"").to_pylist()]
         out = []
-        for start in range(0, len(split), 64):
-            part = split[start : start + 64]
+        for start in range(0, len(split), 256):
+            part = split[start : start + 256]
             self.learn(set().union(*part))
             out.extend(b"".join(map(self.known.__getitem__, words)) + end for words in part)
         return out
