@@ -19,13 +19,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinemetric.llm.tables import stored
-from cinemetric.llm.tokens import WordEncoder, tokenizer_json
+from cinemetric.llm.tokens import tokenizer_json, word_encoder
 
 CAPACITY = 4096
 END_ID = 1
 #: Up to this many pairs of task and length, at 16 bytes, are sent to every executor; more are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
-_BATCH_ROWS = 500
+_BATCH_ROWS = 2000
 
 
 def fullest(lengths: list[int], counts: dict[int, int], room: int) -> list[int]:
@@ -83,7 +83,7 @@ def _cut(definition: str, capacity: int, end_id: int):
     """Tokenize documents and cut the long ones; number the pieces of a length within the task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, seen = WordEncoder(definition), np.zeros(capacity + 1, dtype=np.int64)
+        encoder, seen = word_encoder(definition), np.zeros(capacity + 1, dtype=np.int64)
         task = TaskContext.get().partitionId()
         for whole in batches:
             for at in range(0, whole.num_rows, _BATCH_ROWS):

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinemetric.llm.tables import stored
-from cinemetric.llm.tokens import WordEncoder, tokenizer_json
+from cinemetric.llm.tokens import tokenizer_json, word_encoder
 from cinemetric.session import new_work_dir
 
 END_ID = 2
@@ -51,7 +51,7 @@ def _encode(definition: str, folder: str, end_id: int, width: str):
     """Write a partition's ids; each attempt has its own name, so a repeated task harms nothing."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = WordEncoder(definition), TaskContext.get().partitionId()
+        encoder, part = word_encoder(definition), TaskContext.get().partitionId()
         name = f"{part:08d}-{uuid.uuid4().hex[:12]}"
         system, path = _filesystem(folder)
         docs, sizes = [np.empty(0, dtype="<i8")], [np.zeros(1, dtype="<i8")]
@@ -99,7 +99,7 @@ def write_token_files(docs: DataFrame, tokenizer: str | None = None, end_id: int
     """
     spark = docs.sparkSession
     definition, folder = tokenizer_json(tokenizer), new_work_dir(spark, "tokens")
-    width = "<u2" if max(end_id + 1, WordEncoder(definition).tokenizer.get_vocab_size()) <= 1 << 16 else "<u4"
+    width = "<u2" if max(end_id + 1, word_encoder(definition).tokenizer.get_vocab_size()) <= 1 << 16 else "<u4"
     system, path = _filesystem(folder)
     system.create_dir(path, recursive=True)
     texts = docs.where("doc_id is not null").select(

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 CACHED_WORDS = 700_000
 
@@ -21,62 +25,76 @@ def tokenizer_json(path: str | None = None) -> str:
         return file.read()
 
 
-_POINT = re.compile(rb"(?<=[a-z])([.,])(?=\s|$)")
-
-
-def _words(text: bytes) -> list[bytes]:
-    """Words in lower case, with the point or comma after a word on its own, so that fewer words differ."""
-    return text.split() if b"<|" in text else _POINT.sub(rb" \1", text.lower()).split()
+#: A word of Latin letters in lower case, perhaps with a point or comma after it.
+_PLAIN = re.compile(r"([a-zà-öø-ÿ]+)([.,]?)")
 
 
 class WordEncoder:
     """Encodes texts word by word and remembers the ids of recent words.
 
     The tokenizer must ignore case, treat a run of ASCII white space as a plain
-    boundary and never join letters with points or commas, so that a text's ids
-    are those of its words in order.
+    boundary, never join letters with points or commas, and give its model the
+    bytes of a word of Latin letters as they are, so that a text's ids are those of its words in order.
     """
 
     def __init__(self, definition: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[bytes, bytes] = {}
+        self.letters = Tokenizer(self.tokenizer.model)
+        self.letters.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+        self.known: dict[str, bytes] = {}
         vocabulary = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=bool)
         self.ends[[code for token, code in vocabulary.items() if token.endswith("</w>")]] = True
 
-    def _plain(self, words: list[str]) -> list[bytes] | None:
-        """Ids of words of letters only, read off one text at the tokens that end a word."""
-        coded = self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0]
+    def _each(self, words: list[str]) -> Iterator[bytes]:
+        coded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return (np.array(code.ids, dtype="<u4").tobytes() for code in coded)
+
+    def _plain(self, words: list[str]) -> Iterable[bytes]:
+        """Ids of words of Latin letters, read off one text at the tokens that end a word."""
+        coded = self.letters.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0]
         ids = np.array(coded.ids, dtype="<u4")
         ends = (np.flatnonzero(self.ends[ids]) + 1) * 4
-        if len(ends) != len(words):  # a letter fell apart, or this tokenizer doesn't mark word ends
-            return None
+        if len(ends) != len(words):  # this tokenizer doesn't mark word ends
+            return self._each(words)
         data, ends = ids.tobytes(), ends.tolist()
         return [data[lo:hi] for lo, hi in zip([0, *ends[:-1]], ends)]
 
-    def learn(self, words: set[bytes]) -> None:
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = [word for word in words if word not in self.known]
-        texts = b" ".join(new).decode().split(" ") if new else []
-        letters = [k for k, text in enumerate(texts) if text.isalpha()]
-        coded = self._plain([texts[k] for k in letters]) if letters else []
-        if coded is None:
-            letters, coded = [], []
-        self.known.update(zip([new[k] for k in letters], coded))
-        taken = set(letters)
-        rest = [k for k in range(len(new)) if k not in taken]
-        for k, code in zip(rest, self.tokenizer.encode_batch_fast([texts[k] for k in rest], add_special_tokens=False)):
-            self.known[new[k]] = np.array(code.ids, dtype="<u4").tobytes()
+    def learn(self, words: list[str]) -> None:
+        """Make the ids of all these words known."""
+        known = self.known
+        if len(known) > CACHED_WORDS:
+            known.clear()
+        new = [word for word in words if word not in known]
+        plain = [word for word in new if _PLAIN.fullmatch(word)]
+        marked = [word for word in plain if word[-1] in ".,"]
+        stems = list({word.rstrip(".,") for word in plain}.difference(known))
+        rest = list({".", ",", *new}.difference(known, plain))
+        if stems:
+            known.update(zip(stems, self._plain(stems)))
+        if rest:
+            known.update(zip(rest, self._each(rest)))
+        known.update((word, known[word[:-1]] + known[word[-1]]) for word in marked)
 
     def encode(self, texts: pa.Array, end_id: int) -> list[bytes]:
         """Little-endian 32-bit ids of each text and end_id; null counts as empty."""
         end = np.array([end_id], dtype="<u4").tobytes()
-        split = [_words(text) for text in texts.cast(pa.large_binary()).fill_null(b"").to_pylist()]
-        out = []
-        for start in range(0, len(split), 256):
-            part = split[start : start + 256]
-            self.learn(set().union(*part))
-            out.extend(b"".join(map(self.known.__getitem__, words)) + end for words in part)
-        return out
+        texts = texts.cast(pa.string()).fill_null("")
+        # Special tokens such as <|endoftext|> are the one thing whose case counts.
+        texts = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_pylist()
+        self.learn(distinct)
+        coded = pa.array(map(self.known.__getitem__, distinct), pa.large_binary(), size=len(distinct)).take(words.indices)
+        ends = np.concatenate(([0], np.cumsum(pc.binary_length(coded).to_numpy(zero_copy_only=False))))
+        first = split.offsets.to_numpy() - split.offsets[0].as_py()
+        data, cuts = coded.buffers()[2], ends[first].tolist()
+        return [data[lo:hi].to_pybytes() + end for lo, hi in zip(cuts, cuts[1:])]
+
+
+@lru_cache(maxsize=1)
+def word_encoder(definition: str) -> WordEncoder:
+    """The encoder of this Python worker, kept from task to task with the words it knows."""
+    return WordEncoder(definition)
