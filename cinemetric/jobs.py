@@ -147,7 +147,7 @@ def movie_rating_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def genre_rating_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     load = catalog_load(spark, base_dir)
-    return reports.genre_rating_stats(load.genres, load.named_links, load.all_totals)
+    return reports.genre_rating_stats(load.named_links.select("genre_name").distinct(), load.named_links, load.all_totals)
 
 
 def top_movies_per_genre(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -167,7 +167,7 @@ def director_filmography(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def genre_cooccurrence(spark: SparkSession, base_dir: str) -> DataFrame:
     load = catalog_load(spark, base_dir)
-    return genres.genre_cooccurrence(load.movie_genres, load.genres)
+    return genres.genre_cooccurrence(load.named_links)
 
 
 def box_office_by_decade(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -195,12 +195,12 @@ def movie_rank_in_decade(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def genre_trend_by_rating_year(spark: SparkSession, base_dir: str) -> DataFrame:
     load = catalog_load(spark, base_dir)
-    return reports.genre_trend_by_rating_year(load.ratings, load.named_links, load.hot_movies)
+    return reports.genre_trend_by_rating_year(load.inputs.user_ratings, load.named_links, load.hot_movies)
 
 
 def user_genre_affinity(spark: SparkSession, base_dir: str) -> DataFrame:
     load = catalog_load(spark, base_dir)
-    return reports.user_genre_affinity(load.ratings, load.named_links, load.hot_movies)
+    return reports.user_genre_affinity(load.inputs.user_ratings, load.named_links, load.hot_movies)
 
 
 def catalog_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -479,7 +479,7 @@ def user_recommendations_topk(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def user_taste_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     load = catalog_load(spark, base_dir)
-    affinity = reports.user_genre_affinity(load.ratings, load.named_links, load.hot_movies)
+    affinity = reports.user_genre_affinity(load.inputs.user_ratings, load.named_links, load.hot_movies)
     return models.taste_clusters(affinity, load.genres)
 
 

@@ -53,18 +53,18 @@ def extend_genre_ids(dimension: DataFrame, movies: DataFrame) -> DataFrame:
     return dimension.select("genre_id", "genre_name").unionByName(added)
 
 
-def genre_cooccurrence(bridge: DataFrame, dimension: DataFrame) -> DataFrame:
+def genre_cooccurrence(links: DataFrame) -> DataFrame:
     """Movies shared by each unordered pair of different genres.
 
-    Pairs come from one self-join of the bridge on the movie, so a movie's
+    ``links`` holds distinct (``movieId``, ``genre_name``) pairs. They are
+    joined with themselves on the movie, so a movie's
     genres form pairs only among themselves (a movie has a handful of genres);
     counting is a partial aggregation on the pair.
     """
-    named = bridge.join(dimension, "genre_id").select("movie_id", "genre_name")
-    a = named.select("movie_id", F.col("genre_name").alias("genre_a"))
-    b = named.select("movie_id", F.col("genre_name").alias("genre_b"))
+    a = links.select("movieId", F.col("genre_name").alias("genre_a"))
+    b = links.select("movieId", F.col("genre_name").alias("genre_b"))
     return (
-        a.join(b, "movie_id")
+        a.join(b, "movieId")
         .where(F.col("genre_a") < F.col("genre_b"))
         .groupBy("genre_a", "genre_b")
         .agg(F.count(F.lit(1)).alias("movie_count"))

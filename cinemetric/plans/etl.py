@@ -74,10 +74,8 @@ class CatalogLoad:
 
     @cached_property
     def named_links(self) -> DataFrame:
-        """(movieId, genre_name) of the bridge, for reports grouped by genre."""
-        return self.movie_genres.join(self.genres, "genre_id").select(
-            F.col("movie_id").alias("movieId"), "genre_name"
-        )
+        """(movieId, genre_name) pairs, for reports grouped by genre: they need no genre ids."""
+        return genres.movie_genre_names(self.movies_base)
 
     # -- ratings ----------------------------------------------------------
     @cached_property

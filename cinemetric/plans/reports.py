@@ -366,15 +366,13 @@ def genre_trend_by_rating_year(ratings: DataFrame, named_links: DataFrame, hot_m
 
 def user_genre_affinity(ratings: DataFrame, named_links: DataFrame, hot_movies: list | None = None) -> DataFrame:
     """Per user and genre: rating count and unrounded mean, a rating counting once per genre."""
-    partial = (
-        ratings.where(F.col("userId").isNotNull() & F.col("rating").isNotNull())
-        .groupBy("userId", "movieId")
-        .agg(F.count(F.lit(1)).alias("_cnt"), F.sum("rating").alias("_sum"))
-    )
+    rated = ratings.where(F.col("userId").isNotNull() & F.col("rating").isNotNull()).select("userId", "movieId", "rating")
+    by_movie = named_links.groupBy("movieId").agg(F.collect_list("genre_name").alias("_genres"))
     return (
-        salted_join(partial, named_links, "movieId", "inner", hot_movies)
+        salted_join(rated, by_movie, "movieId", "inner", hot_movies)
+        .select("userId", "rating", F.explode("_genres").alias("genre_name"))
         .groupBy("userId", "genre_name")
-        .agg(F.sum("_cnt").cast("long").alias("rating_count"), (F.sum("_sum") / F.sum("_cnt")).alias("avg_rating"))
+        .agg(F.count("rating").alias("rating_count"), (F.sum("rating") / F.count("rating")).alias("avg_rating"))
     )
 
 
