@@ -7,6 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -21,6 +22,7 @@ from cinemetric.llm.near_duplicates import near_duplicates
 from cinemetric.llm.packing import pack_documents, plan_sequences
 from cinemetric.llm.sharding import balanced_shards
 from cinemetric.llm.token_files import read_token_files, write_token_files
+from cinemetric.llm.tokens import tokenizer_json, word_encoder
 from cinemetric.llm.toxicity import fit_toxicity, score_toxicity
 
 SCHEMA = "doc_id long, text string, source string, label string, component string, size string"
@@ -124,3 +126,15 @@ def test_empty_tables(docs):
     none = docs.limit(0)
     for operator in (near_duplicates, dedup_lines, pack_documents, mix_sources, quality_verdicts):
         assert operator(none).count() == 0
+
+
+def test_words_give_the_ids_of_whole_texts():
+    """The texts are made up for the test: odd white space, marks, cases and a special token."""
+    texts = [None, "", " ", "  a  b ", "A.B. c., d.", "Hi<|endoftext|>X <|ENDOFTEXT|>", "éÉ. It's x's. İ ß.", "a\x0bb\x0cc\x1cd", "12,5. ...,", "éa. á"]
+    definition = tokenizer_json()
+    plain = Tokenizer.from_str(definition)
+    expected = [np.array([*plain.encode(text or "", add_special_tokens=False).ids, 1], "<u4").tobytes() for text in texts]
+    encoder = word_encoder(definition)
+    assert encoder.encode(pa.array(texts), 1) == expected
+    assert encoder.encode(pa.array(texts).slice(3, 4), 1) == expected[3:7]
+    assert encoder.encode(pa.array([], pa.string()), 1) == []
