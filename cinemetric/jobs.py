@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from cinemetric import schemas
 from cinemetric.operators import catalog as cat
 from cinemetric.operators import changes, clusters, enrich, genres, integrity, models, ratings, sketches
-from cinemetric.operators.skew import salted_join
-from cinemetric.plans import loads, reports, suite
+from cinemetric.plans import loads, lookups, reports, suite
 from cinemetric.plans.etl import CatalogLoad
 from cinemetric.plans.warehouse import Warehouse
 from cinemetric.schemas import BASE_MOVIE_COLUMNS
@@ -357,8 +356,7 @@ DEFAULT_AS_OF = "2026-10-01 00:00:00"
 def catalog_snapshot_asof(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Catalog at ``as_of`` (a UTC time): loaded movies with every change up to then applied."""
     load = catalog_load(spark, base_dir)
-    instant = F.to_timestamp(F.lit(f"{as_of} +00:00"), "yyyy-MM-dd HH:mm:ss XXX")
-    kept = changes.valid_changes(load.inputs.catalog_changes).where(F.col("changed_at") <= instant)
+    kept = changes.valid_changes(load.inputs.catalog_changes).where(F.col("changed_at") <= _utc(as_of))
     return changes.apply_changes(load.movies_base, kept)
 
 
@@ -434,14 +432,8 @@ def approx_heavy_hitter_movies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_rating_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     load = catalog_load(spark, base_dir)
-    rows = salted_join(
-        load.ratings.where(F.col("rating").isNotNull()).select("movieId", "rating"),
-        load.named_links,
-        "movieId",
-        "inner",
-        load.hot_movies,
-    )
-    return sketches.grouped_quartiles(rows, "genre_name", "rating")
+    counts = load.inputs.user_ratings.groupBy("movieId", "rating").agg(F.count(F.lit(1)).alias("n"))
+    return sketches.grouped_quartiles(counts.join(load.named_links, "movieId"), "genre_name", "rating", "n")
 
 
 def stratified_rating_sample(spark: SparkSession, base_dir: str, fraction: float = 0.01) -> DataFrame:
@@ -513,11 +505,52 @@ def adhoc_sql(spark: SparkSession, base_dir: str, sql: str = EXAMPLE_SQL) -> Dat
     return spark.sql(sql)
 
 
+# -- metadata lookups --------------------------------------------------------------------
+
+
+def _utc(moment: str):
+    return F.to_timestamp(F.lit(f"{moment} +00:00"), "yyyy-MM-dd HH:mm:ss XXX")
+
+
 def lookup_fetch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Response table of the catalog's lookup keys, answered from the stored replies."""
     load = catalog_load(spark, base_dir)
     warehouse = Warehouse(spark, new_work_dir(spark, "lookup-fetch"))
+    service = lookups.stored_service(load.inputs.lookup_replies, F.current_timestamp())
+    lookups.fetch_missing(warehouse, load.lookup_keys, service, calls_per_wave=None)
+    return lookups.response_table(warehouse, load.lookup_keys)
+
+
+def lookup_resume(spark: SparkSession, base_dir: str, stopped_at: str = "2026-04-01 00:00:00") -> DataFrame:
+    """Response table after a fetch that stopped at ``stopped_at`` (a UTC time) is taken up again.
+
+    Replies from before that time are the cache; later ones are what the service
+    answers now. ``called`` marks the keys that the resumed run asked for.
+    """
+    load = catalog_load(spark, base_dir)
+    replies, stop = load.inputs.lookup_replies, _utc(stopped_at)
+    warehouse = Warehouse(spark, new_work_dir(spark, "lookup-resume"))
     tx = warehouse.begin()
-    tx.replace("responses", load.responses)
+    tx.replace(lookups.REPLIES, replies.where(F.col("fetched_at") < stop).select(*lookups.REPLY_COLUMNS))
     tx.commit()
-    return warehouse.read("responses")
+    service = lookups.stored_service(replies.where(F.col("fetched_at") >= stop), stop)
+    called = lookups.fetch_missing(warehouse, load.lookup_keys, service, calls_per_wave=None)
+    answers = lookups.response_table(warehouse, load.lookup_keys)
+    marked = enrich.null_safe_key_join(answers, called.withColumn("called", F.lit(True)), "left")
+    return marked.withColumn("called", F.coalesce("called", F.lit(False)))
+
+
+def lookup_quota_plan(spark: SparkSession, base_dir: str, daily_quota: int = 1000) -> DataFrame:
+    """Outstanding lookups in the order and on the days in which to make them."""
+    load = catalog_load(spark, base_dir)
+    due = enrich.keys_to_fetch(load.lookup_keys, load.inputs.lookup_replies)
+    return lookups.plan_calls(due, load.movies_keyed, load.all_totals, daily_quota)
+
+
+def external_score_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    load = catalog_load(spark, base_dir)
+    return reports.external_score_agreement(load.movies, load.inputs.user_ratings, load.named_links)
+
+
+def genre_plot_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.genre_plot_keywords(catalog_load(spark, base_dir).movies)

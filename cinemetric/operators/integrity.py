@@ -95,7 +95,7 @@ def integrity_profile(catalog: DataFrame, ratings: DataFrame) -> DataFrame:
 STRICT_REASONS = ("null_field", "out_of_range", "unknown_movie")
 
 
-def strict_rating_reasons(ratings: DataFrame, movie_ids: DataFrame, hot: list | None = None) -> DataFrame:
+def strict_rating_reasons(ratings: DataFrame, movie_ids: DataFrame, hot: dict | None = None) -> DataFrame:
     """Every rating row with the first failing strict rule, NULL when accepted.
 
     Known movies are found with a left join on one flag column; the join is

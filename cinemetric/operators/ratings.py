@@ -12,7 +12,7 @@ from cinemetric.schemas import RATING_COLUMNS
 EVENT_COLUMNS = ["userId", "movieId", "rating", "timestamp"]
 
 
-def ratings_of_movies(ratings: DataFrame, movie_ids: DataFrame, hot: list | None = None) -> DataFrame:
+def ratings_of_movies(ratings: DataFrame, movie_ids: DataFrame, hot: dict | None = None) -> DataFrame:
     """Rows whose ``movieId`` is a loaded movie; repeats and NULL ratings kept.
 
     A left semi join, salted on frequent movies so that a popular title does
@@ -110,7 +110,7 @@ def user_profiles(ratings: DataFrame) -> DataFrame:
     )
 
 
-def rating_zscores(ratings: DataFrame, hot_users: list | None = None) -> DataFrame:
+def rating_zscores(ratings: DataFrame, hot_users: dict | None = None) -> DataFrame:
     """Each rating against its rater's mean and population standard deviation.
 
     Per-user moments are a partial aggregation; joining them back to the rows

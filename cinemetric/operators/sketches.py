@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinemetric.operators.skew import frequent_keys, salted_join
@@ -68,18 +68,25 @@ def heavy_hitters(df: DataFrame, key: str, support: float = 0.01, slack: float =
     )
 
 
-def grouped_quartiles(df: DataFrame, group: str, value: str, accuracy: int = 10_000) -> DataFrame:
-    """Approximate 25th, 50th and 75th percentiles per group (rank error ``1/accuracy``).
+def grouped_quartiles(counts: DataFrame, group: str, value: str, n: str) -> DataFrame:
+    """25th, 50th and 75th percentiles per group, as values that occur in it.
 
-    ``percentile_approx`` returns values that occur in the data and merges
-    its summaries map-side.
+    ``counts`` says how often (``n``) each value occurs in a group, in one or more
+    rows. Only one row per group and distinct value is ever sorted.
     """
-    q = F.percentile_approx(value, [0.25, 0.5, 0.75], accuracy)
-    return (
-        df.where(F.col(value).isNotNull())
-        .groupBy(group)
-        .agg(q.alias("_q"))
-        .select(group, F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"))
+    merged = counts.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.sum(n).alias("_n"))
+    whole = Window.partitionBy(group)
+    ranked = merged.select(
+        group,
+        value,
+        F.sum("_n").over(whole.orderBy(value)).alias("_upto"),
+        F.sum("_n").over(whole).alias("_all"),
+    )
+    return ranked.groupBy(group).agg(
+        *[
+            F.min(F.when(F.col("_upto") >= q * F.col("_all"), F.col(value))).alias(name)
+            for name, q in (("p25", 0.25), ("p50", 0.5), ("p75", 0.75))
+        ]
     )
 
 

@@ -1,73 +1,61 @@
 """Skew-safe joins of a large table on a key that may be very frequent.
 
-One movie can hold a large share of all ratings.  A plain shuffle join sends
-every row of that movie to one task.  ``frequent_keys`` finds the keys above
-a share of the rows (at most ``1 / min_share`` of them, so the list is
-bounded), and ``salted_join`` spreads the rows of those keys over many
-buckets while the matching rows of the other side are copied once per bucket.
-Cold keys keep salt 0 and join as usual.
+One movie can hold a large share of all ratings. A plain shuffle join sends
+every row of that movie to one task. ``frequent_keys`` finds the keys with more
+rows than one task should get and says over how many buckets each must be
+spread, so the number of buckets grows with the data. ``salted_join`` spreads
+the rows of those keys and copies the matching rows of the other side once per
+bucket. All other keys join as usual.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_MIN_SHARE = 0.01
-DEFAULT_BUCKETS = 32
+#: Rows of one key that one join task may get.
+ROWS_PER_TASK = 1_000_000
+#: The most frequent keys that are spread; any other key then has less than this part of the rows.
+MOST_KEYS = 10_000
+_NULL_BUCKETS = 1 << 20
 
 
-def frequent_keys(df: DataFrame, key: str, min_share: float = DEFAULT_MIN_SHARE) -> list:
-    """Non-null values of ``key`` that hold at least ``min_share`` of the non-null rows.
+def frequent_keys(df: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK) -> dict:
+    """Buckets for each non-null value of ``key`` with more than ``rows_per_task`` rows.
 
-    The result has at most ``ceil(1 / min_share)`` values.
+    The table is counted once. Beyond ``MOST_KEYS`` such values the most frequent
+    are returned; the others still join in full, only without being spread.
     """
-    keyed = df.select(key).where(F.col(key).isNotNull())
-    total = keyed.count()
-    if total == 0:
-        return []
-    threshold = max(1, math.ceil(total * min_share))
-    limit = math.ceil(1 / min_share) + 1
-    rows = (
-        keyed.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") >= threshold)
-        .limit(limit)
-        .collect()
-    )
-    return [r[0] for r in rows]
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    frequent = counts.where(F.col("_n") > rows_per_task).orderBy(F.desc("_n"), key).limit(MOST_KEYS)
+    return {row[0]: -(-row[1] // rows_per_task) for row in frequent.collect()}
 
 
 def salted_join(
-    big: DataFrame,
-    small: DataFrame,
-    on: str | list[str],
-    how: str = "inner",
-    hot: list | None = None,
-    buckets: int = DEFAULT_BUCKETS,
+    big: DataFrame, small: DataFrame, on: str | list[str], how: str = "inner", hot: dict | None = None
 ) -> DataFrame:
     """Equi-join ``big`` with ``small`` on ``on``, splitting the rows of hot keys.
 
-    ``hot`` lists frequent values of the first join column.  Rows of ``big``
-    with a hot key get a salt from a hash of the row; rows of ``small`` with a
-    hot key are repeated for every salt.  Works for inner, left, left_semi and
+    ``hot`` gives the number of buckets of frequent values of the first join
+    column, as ``frequent_keys`` returns it. The salt is a hash of the row, so a
+    task that runs again deals its rows alike. Rows without a key match nothing;
+    joins that keep them spread them evenly. Works for inner, left, left_semi and
     left_anti joins; results equal the unsalted join.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if not hot:
+    lead = keys[0]
+    keeps_unmatched = how in ("left", "left_anti")
+    if not hot and not keeps_unmatched:
         return big.join(small, keys, how)
-    lead = F.col(keys[0])
-    is_hot = F.coalesce(lead.isin(hot), F.lit(False))
-    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
-    big_salted = big.withColumn(
-        "_salt", F.when(is_hot, F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0)).cast("int")
-    )
-    small_salted = small.withColumn(
-        "_salt",
-        F.explode(
-            F.when(is_hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-        ),
-    )
-    return big_salted.join(small_salted, keys + ["_salt"], how).drop("_salt")
+    if hot:
+        kind = big.schema[lead].dataType.simpleString()
+        table = F.broadcast(big.sparkSession.createDataFrame(list(hot.items()), f"`{lead}` {kind}, _buckets long"))
+        big, small = big.join(table, lead, "left"), small.join(table, lead, "left")
+    else:
+        big, small = big.withColumn("_buckets", F.lit(1)), small.withColumn("_buckets", F.lit(1))
+    buckets = F.coalesce("_buckets", F.lit(1)).cast("long")
+    spread = F.when(F.col(lead).isNull(), F.lit(_NULL_BUCKETS)).otherwise(buckets)
+    row_hash = F.xxhash64(*[F.col(c) for c in big.columns if c != "_buckets"])
+    dealt = big.withColumn("_salt", F.pmod(row_hash, spread)).drop("_buckets")
+    copied = small.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), buckets - 1))).drop("_buckets")
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")

@@ -79,13 +79,13 @@ class CatalogLoad:
 
     # -- ratings ----------------------------------------------------------
     @cached_property
-    def hot_movies(self) -> list:
-        """Movies holding at least 1% of all rating rows (at most 100 ids)."""
+    def hot_movies(self) -> dict:
+        """Movies with more ratings than one task should get, and over how many buckets to spread them."""
         return frequent_keys(self.inputs.user_ratings, "movieId")
 
     @cached_property
-    def hot_users(self) -> list:
-        """Raters holding at least 1% of all rating rows (at most 100 ids)."""
+    def hot_users(self) -> dict:
+        """Raters with more ratings than one task should get, and over how many buckets to spread them."""
         return frequent_keys(self.inputs.user_ratings, "userId")
 
     @cached_property

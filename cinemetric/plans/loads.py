@@ -15,6 +15,7 @@ from cinemetric.operators import changes as ch
 from cinemetric.operators import enrich, genres, integrity
 from cinemetric.operators.skew import frequent_keys, salted_join
 from cinemetric.plans.etl import CatalogLoad, load_violations
+from cinemetric.plans.reports import quality_gate
 from cinemetric.plans.warehouse import Layout, LoadRejected, Warehouse
 from cinemetric.schemas import BASE_MOVIE_COLUMNS, MOVIE_COLUMNS, RATING_COLUMNS, RATINGS, TABLE_LABELS
 
@@ -28,15 +29,25 @@ def _check(tables: dict[str, DataFrame]) -> None:
         raise LoadRejected(f"load profile violated: {detail}")
 
 
-def run_catalog_load(load: CatalogLoad, warehouse: Warehouse) -> int:
+def require_known_years(movies: DataFrame, min_share: float) -> None:
+    """Raise ``LoadRejected`` unless movies exist and more than ``min_share`` of their years are known."""
+    found = quality_gate(movies, min_share).first()
+    if not found["passed"]:
+        raise LoadRejected(f"{found['year_known']} of {found['movie_count']} movies have a release year")
+
+
+def run_catalog_load(load: CatalogLoad, warehouse: Warehouse, min_year_share: float | None = None) -> int:
     """Whole load: write the response table once, enrich from it, normalize genres,
     write the four tables and the quarantine, check the load profile on the
     staged tables and publish them as one version.
 
     A rejected check raises ``LoadRejected`` and publishes nothing, so the
     previous tables stay readable; rerunning on the same inputs gives
-    identical tables.
+    identical tables. With ``min_year_share`` the load stops before its first
+    write if too few movies have a known release year.
     """
+    if min_year_share is not None:
+        require_known_years(load.movies_base, min_year_share)
     tx = warehouse.begin()
     tx.replace("responses", load.responses)
     written = CatalogLoad(load.inputs, responses=tx.staged("responses"))
@@ -149,27 +160,32 @@ def cascade_delete(warehouse: Warehouse, movie_ids: list[int], genre_ids: list[i
     return tx.commit()
 
 
-# Layouts for fast access: movies by decade and year folders, ratings
-# clustered by movie and sorted by user, links clustered by movie.
+# Layouts for fast access: movies by decade and year folders, ratings in
+# ranges of movie and user, links clustered by movie.
 LAYOUTS = {
     "movies": Layout(partition_by=["decade"], sort_by=["year", "Director", "movieId"]),
     "genres": Layout(sort_by=["genre_id"]),
     "movie_genres": Layout(cluster_by=["movie_id"], sort_by=["movie_id", "genre_id"]),
-    "ratings": Layout(cluster_by=["movieId"], sort_by=["movieId", "userId"]),
+    "ratings": Layout(range_by=["movieId", "userId"], sort_by=["movieId", "userId"]),
 }
+RATINGS_BY_USER = "ratings_by_user"
 
 
 def store_with_layout(source: Warehouse, target: Warehouse) -> int:
     """Copy the four tables into ``target`` laid out for selective reads.
 
     Movies are partitioned into decade folders and sorted by year, director
-    and id inside them; ratings are clustered by movie and sorted by movie
-    and user, so Parquet min/max statistics skip row groups for filters on
-    movieId or userId; links are clustered by movie and sorted by genre.
+    and id inside them. Links are clustered by movie and sorted by genre.
+    Ratings are stored twice: in ranges of movie and user for filters on
+    movieId, and as ``ratings_by_user`` in ranges of user and movie for filters
+    on userId, so that Parquet min/max statistics skip files for either. The
+    ranges split a movie or a user with very many ratings over several files.
     """
     tx = target.begin()
     for name in STORED_TABLES:
         tx.replace(name, stored_table(source, name), LAYOUTS[name])
+    by_user = ["userId", "movieId"]
+    tx.replace(RATINGS_BY_USER, stored_table(source, "ratings"), Layout(range_by=by_user, sort_by=by_user))
     return tx.commit()
 
 
@@ -188,7 +204,7 @@ def arrival_mark(user_ratings: DataFrame, before: str | int | None = None) -> st
 
 
 def append_new_ratings(
-    warehouse: Warehouse, user_ratings: DataFrame, movie_ids: DataFrame, mark=None, hot: list | None = None
+    warehouse: Warehouse, user_ratings: DataFrame, movie_ids: DataFrame, mark=None, hot: dict | None = None
 ) -> tuple[int, DataFrame]:
     """Append ratings that arrived after ``mark`` (default: the stored mark).
 

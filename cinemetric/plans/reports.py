@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from cinemetric.functions import text, timecols
 from cinemetric.functions.replies import NOT_AVAILABLE
+from cinemetric.operators.clusters import fold_case
 from cinemetric.operators.ratings import rounded_mean
 from cinemetric.operators.skew import salted_join
 from cinemetric.schemas import TABLE_LABELS
@@ -337,7 +338,7 @@ def movie_rank_in_decade(movies: DataFrame, totals: DataFrame, min_ratings: int
     return scored.join(ranks, ["decade", "avg_rating"]).select("movieId", "decade", "avg_rating", "num_ratings", "rank")
 
 
-def genre_trend_by_rating_year(ratings: DataFrame, named_links: DataFrame, hot_movies: list | None = None) -> DataFrame:
+def genre_trend_by_rating_year(ratings: DataFrame, named_links: DataFrame, hot_movies: dict | None = None) -> DataFrame:
     """Per genre and UTC year of rating: rows, ratings, unrounded mean and distinct raters.
 
     Ratings are first reduced to (movie, year, user) partial totals, then
@@ -364,7 +365,7 @@ def genre_trend_by_rating_year(ratings: DataFrame, named_links: DataFrame, hot_m
     )
 
 
-def user_genre_affinity(ratings: DataFrame, named_links: DataFrame, hot_movies: list | None = None) -> DataFrame:
+def user_genre_affinity(ratings: DataFrame, named_links: DataFrame, hot_movies: dict | None = None) -> DataFrame:
     """Per user and genre: rating count and unrounded mean, a rating counting once per genre."""
     rated = ratings.where(F.col("userId").isNotNull() & F.col("rating").isNotNull()).select("userId", "movieId", "rating")
     by_movie = named_links.groupBy("movieId").agg(F.collect_list("genre_name").alias("_genres"))
@@ -395,3 +396,69 @@ def quality_gate(movies: DataFrame, min_share: float = 0.8) -> DataFrame:
         share.alias("year_known_share"),
         F.coalesce((F.col("movie_count") > 0) & (share > min_share), F.lit(False)).alias("passed"),
     )
+
+
+# -- reports on looked-up metadata -----------------------------------------------
+
+
+def external_score_agreement(movies: DataFrame, ratings: DataFrame, named_links: DataFrame) -> DataFrame:
+    """Per genre: how users' mean scores and external scores of the same movies go together.
+
+    Only ratings from 0 to 5 and external scores above 0 and up to 10 count. The
+    correlation is NULL where either score has fewer than two distinct values.
+    """
+    users = ratings.where(F.col("rating").between(0, 5)).groupBy("movieId").agg(F.avg("rating").alias("_user"))
+    external = movies.where(F.col("imdbRating") != NOT_AVAILABLE).select(
+        "movieId", text.numeric_prefix(F.col("imdbRating")).alias("_external")
+    )
+    scored = external.where((F.col("_external") > 0) & (F.col("_external") <= 10)).join(users, "movieId")
+    varied = (F.min("_user") < F.max("_user")) & (F.min("_external") < F.max("_external"))
+    return (
+        scored.join(named_links, "movieId")
+        .groupBy("genre_name")
+        .agg(
+            F.count(F.lit(1)).alias("movie_count"),
+            F.avg("_user").alias("mean_user_score"),
+            F.avg("_external").alias("mean_external_score"),
+            F.when(varied, F.round(F.corr("_user", "_external"), 4)).alias("correlation"),
+        )
+    )
+
+
+def genre_plot_keywords(movies: DataFrame, min_movies: int = 5, k: int = 10) -> DataFrame:
+    """The ``k`` words of each genre's plots that are most over-represented against all plots.
+
+    A movie counts once per word and genre. Each movie is also counted under a
+    NULL genre, which stands for all movies, so the plots are split only once.
+    The lift is rounded in whole numbers, halves away from zero.
+    """
+    plots = movies.where(~F.col("Plot").isin("", NOT_AVAILABLE))
+    groups = F.array_append(F.array_distinct(text.genre_token_array(F.col("genres"))), F.lit(None).cast("string"))
+    runs = F.regexp_extract_all("Plot", F.lit(r"(\p{L}+)"), F.lit(1))
+    words = F.array_distinct(F.split(fold_case(F.array_join(runs, " ")), " "))
+    every = F.col("genre_name").isNull()
+    counts = (
+        plots.select(groups.alias("_groups"), F.explode(words).alias("word"))
+        .where("word <> ''")
+        .select(F.explode("_groups").alias("genre_name"), "word")
+        .groupBy("genre_name", "word")
+        .agg(F.count(F.lit(1)).alias("movie_count"))
+        .withColumn("_with_word", F.max(F.when(every, F.col("movie_count"))).over(Window.partitionBy("word")))
+    )
+    sizes = (
+        plots.select(F.explode(groups).alias("genre_name"))
+        .groupBy("genre_name")
+        .agg(F.count(F.lit(1)).alias("_in_genre"))
+        .withColumn("_movies", F.max(F.when(every, F.col("_in_genre"))).over(Window.partitionBy(F.lit(0))))
+    )
+    whole = {c: F.col(c).cast("decimal(18,0)") for c in ("movie_count", "_with_word", "_in_genre", "_movies")}
+    lifted = (
+        counts.where(F.col("movie_count") >= min_movies)
+        .join(sizes, "genre_name")
+        .withColumn("_over", whole["movie_count"] * whole["_movies"])
+        .withColumn("_under", whole["_in_genre"] * whole["_with_word"])
+        .withColumn("lift", F.expr("(20000 * _over + _under) div (2 * _under)") / 10000)
+    )
+    best = Window.partitionBy("genre_name").orderBy(F.desc("lift"), F.desc("movie_count"), "word")
+    ranked = lifted.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return ranked.select("genre_name", "rank", "word", "movie_count", "lift")

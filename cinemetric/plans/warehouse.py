@@ -43,6 +43,7 @@ class Layout:
 
     partition_by: list[str] = field(default_factory=list)
     cluster_by: list[str] = field(default_factory=list)
+    range_by: list[str] = field(default_factory=list)
     sort_by: list[str] = field(default_factory=list)
     files_per_partition: int | None = None
 
@@ -113,6 +114,8 @@ class Transaction:
         if layout.cluster_by:
             n = layout.files_per_partition
             out = out.repartition(n, *layout.cluster_by) if n else out.repartition(*layout.cluster_by)
+        if layout.range_by:
+            out = out.repartitionByRange(*layout.range_by)
         if layout.sort_by:
             out = out.sortWithinPartitions(*layout.sort_by)
         writer = out.write.mode("errorifexists")

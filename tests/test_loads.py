@@ -96,3 +96,19 @@ def test_empty_inputs(spark):
 
     assert reports.top_rated_movie(load.movies_base, load.totals).count() == 0
     assert [tuple(r) for r in reports.enrichment_coverage(load.movies).collect()] == [(None, None, None)]
+
+
+def test_load_stops_when_too_few_years_are_known(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    with pytest.raises(LoadRejected, match="release year"):
+        loads.run_catalog_load(CatalogLoad(golden_inputs(spark)), wh, min_year_share=0.999)
+    assert wh.current_version() == 0
+
+
+def test_ratings_are_stored_by_movie_and_by_user(spark, scratch):
+    source, target = Warehouse(spark, f"{scratch}/a"), Warehouse(spark, f"{scratch}/b")
+    loads.run_catalog_load(CatalogLoad(golden_inputs(spark)), source)
+    loads.store_with_layout(source, target)
+    stored = rows(loads.stored_table(source, "ratings"))
+    assert rows(loads.stored_table(target, "ratings")) == stored
+    assert rows(target.read(loads.RATINGS_BY_USER)) == stored

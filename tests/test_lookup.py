@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
+from cinemetric.plans import lookups
+from cinemetric.plans.warehouse import Warehouse
 from cinemetric.sources.lookup import fetch_replies
 
 
@@ -30,3 +33,31 @@ def test_fetch_once_per_key_with_failures(spark):
     assert got == {("Amber Road", 1995): 200, ("Broken", None): None, ("Tide", None): 200, ("Tide", 2001): 200}
     assert pauses.value == 4
     assert replies.where(F.col("fetched_at").isNull()).count() == 0
+
+
+def test_stopped_run_repeats_no_answered_call(spark, scratch):
+    keys = spark.createDataFrame([(f"Film {i}", None) for i in range(40)] + [("Broken", None)], "t string, y int")
+    warehouse, calls, pauses = Warehouse(spark, scratch), spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0.0)
+    waves = []
+
+    def fetch(title, year):
+        calls.add(1)
+        return fake_service(title, year)
+
+    def service(wave):
+        if len(waves) == 2:
+            raise KeyboardInterrupt  # the run is stopped before its third wave
+        waves.append(wave)
+        return fetch_replies(wave, fetch, partitions=2, sleep=lambda seconds: pauses.add(seconds / 2))
+
+    with pytest.raises(KeyboardInterrupt):
+        lookups.fetch_missing(warehouse, keys, service, calls_per_wave=10)
+    before = calls.value
+    answered = warehouse.read(lookups.REPLIES).where("status = 200").count()
+    assert 0 < answered < 40
+    waves = [None] * 3
+    lookups.fetch_missing(warehouse, keys, service, calls_per_wave=10)
+    assert calls.value - before == 41 - answered
+    assert pauses.value == pytest.approx(0.3 * calls.value)
+    answers = {r["t"]: r["status"] for r in lookups.response_table(warehouse, keys).collect()}
+    assert answers == {f"Film {i}": 200 for i in range(40)} | {"Broken": None}
