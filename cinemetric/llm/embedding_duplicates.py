@@ -1,19 +1,13 @@
-"""Near-duplicate embeddings by range search in a robust-pruned neighbour graph.
+"""Near-duplicate embeddings by comparing all vectors of a label.
 
-Vectors of a label are spread over overlapping shards around pivots. Each shard
-builds a flat graph: a vector's nearest neighbours, pruned so that the edges that
-are left point in different directions. The adjacency lists of all shards are
-united. Every vector is then searched for: a greedy walk from the shard's medoid
-leads to its surroundings, from where the search spreads over all vectors within
-range. Found links are verified by their exact cosine. An audit compares the
-links of a sample with those found by comparing it with all vectors. If too many
-are missing, the search is repeated with fewer, more overlapping shards.
+Equal vectors are first folded into one that counts for all of them. The vectors
+of a label are then dealt out to blocks, and every block is compared with itself
+and with every other block by exact cosines. No link is missed, however links are
+spread over groups. The work grows with the square of a label's distinct vectors.
 """
 
 from __future__ import annotations
 
-import logging
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,18 +20,6 @@ from cinemetric.llm.components import connected_components
 from cinemetric.llm.tables import stored
 
 MIN_COSINE = 0.93
-SHARD_ROWS = 250
-MAX_PIVOTS = 20_000
-OVERLAP = 3
-DEGREE = 12
-CANDIDATES = 40
-BEAM = 8
-SPREAD = 0.05  # how far below the range the search still spreads
-AUDIT_ROWS = 400
-MIN_RECALL = 0.98
-_QUERIES = 256
-
-_log = logging.getLogger(__name__)
 
 
 def _unit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,182 +47,31 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(rows), dtype=np.float64).reshape(len(rows), -1)
 
 
-def choose_pivots(units: DataFrame, shard_rows: int) -> dict[str, np.ndarray]:
-    """Up to MAX_PIVOTS vectors, about one per shard_rows, none of them close to another of its label."""
-    total = units.count()
-    share = min(1 / shard_rows, MAX_PIVOTS / max(total, 1))
-    drawn = units.where(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 40)) < F.lit(int(share * (1 << 40)))).orderBy("vec_id")
-    by_label = defaultdict(list)
-    for row in drawn.limit(2 * MAX_PIVOTS).collect():
-        unit = np.frombuffer(row["unit"], dtype=np.float64)
-        if all(unit @ other < 0.7 for other in by_label[row["label"]]):
-            by_label[row["label"]].append(unit)
-    return {label: np.array(rows) for label, rows in by_label.items()}
-
-
-def _assign(pivots: dict[str, np.ndarray], overlap: int):
-    """Name the shards of each vector: those of its nearest pivots, or one for a label with few."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            homes = []
-            for label, unit in zip(batch.column("label").to_pylist(), batch.column("unit").to_pylist()):
-                near = pivots.get(label, ())
-                if len(near) <= overlap:
-                    homes.append([0])
-                else:
-                    close = near @ np.frombuffer(unit, dtype=np.float64)
-                    homes.append(sorted(np.argpartition(-close, overlap)[:overlap].tolist()))
-            columns = {name: batch.column(name) for name in batch.schema.names}
-            yield pa.RecordBatch.from_pydict(columns | {"homes": pa.array(homes, pa.list_(pa.int32()))})
-
-    return run
-
-
-def robust_prune(units: np.ndarray, degree: int = DEGREE, spread: float = 1.2) -> np.ndarray:
-    """Neighbour lists of a flat graph, padded with -1.
-
-    The nearest candidate is taken and removes all candidates that are much
-    closer to it than to the vector itself, and so on.
-    """
-    n = len(units)
-    wide = min(CANDIDATES, n - 1)
-    lists = np.full((n, degree), -1, dtype=np.int64)
-    if wide < 1:
-        return lists
-    cosines = units @ units.T
-    np.fill_diagonal(cosines, -2)
-    near = np.argpartition(-cosines, wide - 1, axis=1)[:, :wide]
-    rows = np.arange(n)
-    far = np.sqrt(np.maximum(2 - 2 * np.take_along_axis(cosines, near, axis=1), 0))
-    left = far.copy()
-    for k in range(min(degree, wide)):
-        best = left.argmin(axis=1)
-        open_rows = np.isfinite(left[rows, best])
-        taken = near[rows, best]
-        lists[open_rows, k] = taken[open_rows]
-        apart = np.sqrt(np.maximum(2 - 2 * cosines[taken[:, None], near], 0))
-        left[(spread * apart <= far) | (near == taken[:, None])] = np.inf
-    return lists
-
-
-def _build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for table in meetings(batches):
-        ids = table.column("vec_id").to_numpy()
-        lists = robust_prune(_matrix(table.column("unit")))
-        node, place = np.nonzero(lists >= 0)
-        yield pa.RecordBatch.from_arrays([pa.array(ids[node]), pa.array(ids[lists[node, place]])], names=["a", "b"])
-
-
-def range_search(units: np.ndarray, lists: np.ndarray, queries: np.ndarray, least: float) -> np.ndarray:
-    """Mask of the vectors within range of each query; lists are neighbours, padded with -1."""
-    n = len(units)
-    medoid = int((units @ units.mean(axis=0)).argmax())
-    cosines = np.full((len(queries), n), -2.0)  # of all vectors seen
-    cosines[:, medoid] = units[queries] @ units[medoid]
-    done = np.zeros((len(queries), n), dtype=bool)
-
-    def look(query: np.ndarray, node: np.ndarray) -> None:
-        done[query, node] = True
-        around = lists[node]
-        query = np.repeat(query, around.shape[1])[around.ravel() >= 0]
-        around = around[around >= 0]
-        fresh = cosines[query, around] == -2
-        query, around = query[fresh], around[fresh]
-        cosines[query, around] = np.einsum("ij,ij->i", units[queries[query]], units[around])
-
-    walking = np.arange(len(queries))
-    while len(walking):  # greedy walk: expand each query's beam until all of it is expanded
-        seen = cosines[walking]
-        beam = np.argpartition(-seen, min(BEAM, n - 1), axis=1)[:, :BEAM]
-        fresh = ~done[walking[:, None], beam] & (np.take_along_axis(seen, beam, axis=1) > -2)
-        at, place = np.nonzero(fresh)
-        look(walking[at], beam[at, place])
-        walking = walking[fresh.any(axis=1)]
-    while True:  # range expansion
-        query, node = np.nonzero((cosines >= least - SPREAD) & ~done)
-        if not len(query):
-            return cosines >= least
-        look(query, node)
-
-
-def _search(least: float):
-    """Count each vector's links and tie it to its root; a pair counts in the first shard that it shares."""
+def _compare(least: float):
+    """Count the vectors that each vector is linked with in a meeting and tie it to its root."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in meetings(batches):
-            ids, blocks = (table.column(c).to_numpy() for c in ("vec_id", "block"))
+            table = table.sort_by("block")
+            heads, copies, blocks = (table.column(c).to_numpy() for c in ("head", "copies", "block"))
             units, n = _matrix(table.column("unit")), table.num_rows
-            place = {vec_id: k for k, vec_id in enumerate(ids.tolist())}
-            around = [[place[x] for x in own if x in place] for own in table.column("near").to_pylist()]
-            lists = np.full((n, max(map(len, around), default=0) or 1), -1, dtype=np.int64)
-            for k, own in enumerate(around):
-                lists[k, : len(own)] = own
-            homes = np.array(table.column("homes").to_pylist())
-            home = table.column("home").to_numpy()
-            mixed = blocks.min() != blocks.max()
-            linked, counts = np.zeros((n, n), dtype=bool), np.zeros(n, dtype=np.int64)
-            for start in range(0, n, _QUERIES):
-                queries = np.arange(start, min(start + _QUERIES, n))
-                linked[queries] = range_search(units, lists, queries, least)
-            linked |= linked.T
-            np.fill_diagonal(linked, False)
-            for k in range(n):
-                other = np.flatnonzero(linked[k])
-                shared = (homes[other][:, :, None] == homes[k]) & (homes[k] < home[k])
-                own = ~shared.any(axis=(1, 2))
-                if mixed:  # pairs of one block count where the block meets itself
-                    own &= blocks[other] != blocks[k]
-                counts[k] = own.sum()
+            linked = np.zeros((n, n), dtype=bool)
+            cut = int(np.searchsorted(blocks, blocks[0], side="right"))
+            if cut < n:  # two blocks: pairs within one count where the block meets itself
+                linked[:cut, cut:] = units[:cut] @ units[cut:].T >= least
+                linked[cut:, :cut] = linked[:cut, cut:].T
+            else:
+                linked[:] = units @ units.T >= least
+                np.fill_diagonal(linked, False)
+            counts = np.array([copies[own].sum() for own in linked], dtype=np.int64)
             root = roots(n, linked.__getitem__)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids), pa.array(ids[root]), pa.array(counts)], names=["vec_id", "root", "n_links"]
+                [pa.array(heads), pa.array(heads[root]), pa.array(counts)], names=["head", "root", "n_links"]
             )
 
     return run
 
 
-def _audit(sample: dict[str, tuple[np.ndarray, np.ndarray]], least: float):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            labels = np.array(batch.column("label").to_pylist())
-            for label, (ids, units) in sample.items():
-                own = batch.filter(pa.array(labels == label)) if len(labels) else batch
-                if own.num_rows:
-                    close = _matrix(own.column("unit")) @ units.T >= least
-                    close &= own.column("vec_id").to_numpy()[:, None] != ids
-                    yield pa.RecordBatch.from_pydict({"vec_id": ids, "truth": close.sum(axis=0)})
-
-    return run
-
-
-def search_links(units: DataFrame, shard_rows: int, overlap: int, least: float) -> DataFrame:
-    """Return vec_id, root and n_links for each meeting of each vector in units."""
-    homes = stored(
-        units.mapInArrow(
-            _assign(choose_pivots(units, shard_rows), overlap),
-            "vec_id long, label string, unit binary, homes array<int>",
-        ),
-        "homes",
-    )
-    spread = homes.withColumn("home", F.explode("homes"))
-    sizes = spread.groupBy("label", "home").agg(F.count(F.lit(1)).alias("size"))
-    dealt = spread.join(sizes, ["label", "home"]).withColumn("shard", F.xxhash64("label", "home"))
-    met = deal_blocks(dealt, "shard", "size", "vec_id").select("meeting", "block", "vec_id", "unit", "home", "homes")
-    graph = (
-        met.select("meeting", "vec_id", "unit")
-        .repartition("meeting")
-        .sortWithinPartitions("meeting")
-        .mapInArrow(_build, "a long, b long")
-    )
-    both = graph.union(graph.select("b", "a")).groupBy(F.col("a").alias("vec_id"))
-    near = both.agg(F.slice(F.collect_set("b"), 1, 8 * DEGREE).alias("near"))
-    ready = met.join(near, "vec_id", "left").withColumn("near", F.coalesce("near", F.array().cast("array<long>")))
-    return ready.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(
-        _search(least), "vec_id long, root long, n_links long"
-    )
-
-
 def embedding_duplicates(vectors: DataFrame, least: float = MIN_COSINE) -> DataFrame:
     """Return vec_id, n_links, component_id and kept for each row of vectors(vec_id, embedding, label).
 
@@ -252,27 +83,28 @@ def embedding_duplicates(vectors: DataFrame, least: float = MIN_COSINE) -> DataF
     """
     one = vectors.select("vec_id", "embedding", "label").dropDuplicates(["vec_id"])
     units = stored(one.mapInArrow(_unit, "vec_id long, label string, unit binary"), "units")
-    sample = defaultdict(list)
-    for row in units.orderBy(F.xxhash64("vec_id")).limit(AUDIT_ROWS).collect():
-        sample[row["label"]].append((row["vec_id"], np.frombuffer(row["unit"], dtype=np.float64)))
-    sample = {label: (np.array([x for x, _ in own]), np.array([x for _, x in own])) for label, own in sample.items()}
-    truth = units.mapInArrow(_audit(sample, least), "vec_id long, truth long").groupBy("vec_id")
-    truth = stored(truth.agg(F.sum("truth").alias("truth")), "truth")
-    shard_rows, overlap = SHARD_ROWS, OVERLAP
-    while True:
-        found = stored(search_links(units, shard_rows, overlap, least), "links")
-        counts = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
-        hits, links = truth.join(counts, "vec_id").agg(F.sum(F.least("n_links", "truth")), F.sum("truth")).first()
-        recall = hits / links if links else 1.0
-        _log.info("embedding links: recall %.4f on %d audited links", recall, links or 0)
-        if recall >= MIN_RECALL or shard_rows >= units.count():
-            break
-        shard_rows, overlap = shard_rows * 4, overlap + 2
-    reached = connected_components(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
-    known = counts.join(reached.withColumnRenamed("id", "vec_id"), "vec_id", "left")
+    equal = units.groupBy("label", "unit").agg(F.min("vec_id").alias("head"), F.count(F.lit(1)).alias("copies"))
+    equal = stored(equal, "equal")
+    sizes = equal.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
+    met = deal_blocks(equal.join(sizes, "label"), "label", "size", "head").select(
+        "meeting", "block", "head", "copies", "unit"
+    )
+    compared = met.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(
+        _compare(least), "head long, root long, n_links long"
+    )
+    found = stored(compared, "links")
+    counts = found.groupBy("head").agg(F.sum("n_links").alias("others"))
+    reached = connected_components(found.select(F.col("head").alias("a"), F.col("root").alias("b")))
+    known = equal.join(counts, "head").join(reached.withColumnRenamed("id", "head"), "head", "left").select(
+        "label",
+        "unit",
+        (F.col("others") + F.col("copies") - 1).alias("n_links"),
+        F.coalesce("component", "head").alias("component"),
+    )
+    each = units.join(known, ["label", "unit"]).select("vec_id", "n_links", "component")
     return (
         vectors.select("vec_id")
-        .join(known, "vec_id", "left")
+        .join(each, "vec_id", "left")
         .select(
             "vec_id",
             F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),

@@ -122,6 +122,16 @@ def test_embedding_links(spark):
     assert found == {1: (1, 1), 2: (1, 1), 3: (0, 3), 4: (0, 4), 5: (0, 5), 6: (0, 6)}
 
 
+def test_large_groups_of_embeddings_are_linked_completely(spark):
+    """The vectors are made up for the test: 1,500 equal ones and 1,500 close ones."""
+    axes = np.eye(16)
+    close = axes[1] + np.random.default_rng(5).normal(0, 0.01, (1500, 16))
+    rows = [(k, x.tolist(), 1) for k, x in enumerate([*[axes[0]] * 1500, *close])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    found = embedding_duplicates(vectors).groupBy("component_id", "n_links").count().collect()
+    assert {tuple(r) for r in found} == {(0, 1499, 1500), (1500, 1499, 1500)}
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     for operator in (near_duplicates, dedup_lines, pack_documents, mix_sources, quality_verdicts):
