@@ -132,6 +132,15 @@ def test_large_groups_of_embeddings_are_linked_completely(spark):
     assert {tuple(r) for r in found} == {(0, 1499, 1500), (1500, 1499, 1500)}
 
 
+def test_groups_far_from_all_other_embeddings_are_found(spark):
+    """The vectors are made up for the test: a label of two tight groups and nothing else."""
+    noise = np.random.default_rng(5).normal(0, 0.01, (120, 16))
+    rows = [(k, (np.eye(16)[k // 60] + x).tolist(), 1) for k, x in enumerate(noise)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    found = embedding_duplicates(vectors).groupBy("component_id", "n_links").count().collect()
+    assert {tuple(r) for r in found} == {(0, 59, 60), (60, 59, 60)}
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     for operator in (near_duplicates, dedup_lines, pack_documents, mix_sources, quality_verdicts):
