@@ -1,96 +1,124 @@
 """Even shards that keep linked documents together, with SQL functions only.
 
-Documents of one group, such as copies of a text, are linked. Balanced label
-propagation moves them towards the shard that holds most of their group, as far
-as that shard's quota allows. It runs on cells, the documents of a group that
-started in the same shard, so a group of any size is a handful of rows.
+Documents of one group, such as copies of a text, are linked. Whole groups are
+shared out first, the largest ones first, and documents without a group fill what
+room is left. The plan is made from the number of groups of each size, so it stays
+small however many groups there are. A group is cut only where no shard has room
+for all of it.
 """
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinemetric.llm.ordered_take import take_in_order
 from cinemetric.llm.tables import stored
 
-ROUNDS = 4
 _BUCKETS = 1024
 
 
-def _numbered(rows: DataFrame, group: str, name: str) -> DataFrame:
-    """Number the rows of each group from 0 without gaps, bucket by bucket of doc_id."""
-    rows = rows.withColumn("_bucket", F.pmod(F.xxhash64("doc_id"), F.lit(_BUCKETS)))
+def _numbered(rows: DataFrame, group: str, name: str, id_col: str = "doc_id") -> DataFrame:
+    """Number the rows of each group from 0 without gaps, bucket by bucket of id_col."""
+    rows = rows.withColumn("_bucket", F.pmod(F.xxhash64(id_col), F.lit(_BUCKETS)))
     counts = rows.groupBy(group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select(group, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
-    within = Window.partitionBy(group, "_bucket").orderBy("doc_id")
+    within = Window.partitionBy(group, "_bucket").orderBy(id_col)
     ranked = rows.withColumn("_rank", F.row_number().over(within) - 1)
     return ranked.join(starts, [group, "_bucket"]).withColumn(name, F.col("_start") + F.col("_rank")).drop(
         "_bucket", "_start", "_rank"
     )
 
 
-def _propagate(cells: DataFrame, quota: int, shards: int, salt: int) -> DataFrame:
-    """One round: cells move to where most of their group is, within the shards' quotas."""
-    votes = cells.groupBy("group", "shard").agg(F.sum("n").alias("votes"))
-    liked = Window.partitionBy("group").orderBy(F.desc("votes"), F.xxhash64(F.lit(salt), "group", "shard"))
-    total = F.sum("votes").over(Window.partitionBy("group"))
-    homes = votes.select(
-        "group",
-        F.col("shard").alias("home"),
-        (F.row_number().over(liked) - 1).alias("place"),
-        F.ceil(total / quota).alias("places"),  # a group above one quota needs several shards
-    ).where("place < places")
-    places = homes.where("place = 0").select("group", "places")
-    aimed = cells.join(places, "group").withColumn("place", F.pmod(F.col("cell"), F.col("places")).cast("int"))
-    aimed = stored(
-        aimed.join(homes.drop("places"), ["group", "place"], "left")
-        .select("group", "cell", "n", "shard", F.coalesce("home", "shard").alias("home")),
-        "wishes",
-    )
-    moving = aimed.where("shard <> home")
-    load = aimed.where("shard = home").groupBy("home").agg(F.sum("n").alias("load"))
-    every = cells.sparkSession.range(shards).select(F.col("id").cast("int").alias("home"))
-    room = every.join(load, "home", "left").select(
-        "home", F.greatest(F.lit(quota) - F.coalesce("load", F.lit(0)), F.lit(0)).alias("budget")
-    )
-    drawn = F.pmod(F.xxhash64(F.lit(salt), "group"), F.lit(1 << 40)) / float(1 << 40)
-    asked = moving.withColumns({"key": drawn, "name": F.xxhash64("group", "cell")})
-    moved = take_in_order(asked, room, "home", "key", "n", "name")
-    arrived = moved.select("group", "cell", "n", F.when(F.col("taken"), F.col("home")).otherwise(F.col("shard")).alias("shard"))
-    return stored(arrived.unionByName(aimed.where("shard = home").select("group", "cell", "n", "shard")), "cells")
+def _evenly(left: int, size: int, room: list[int]) -> list[int]:
+    """How many of left groups each shard takes so that the shards' rooms end up alike."""
+    low, high = 0, max(room)
+    while low < high:
+        level = (low + high) // 2
+        if sum(max(r - level, 0) // size for r in room) <= left:
+            high = level
+        else:
+            low = level + 1
+    return [max(r - low, 0) // size for r in room]
+
+
+def _in_turn(left: int, size: int, room: list[int]) -> list[int]:
+    """How many of left groups each shard takes if one shard is filled after the other."""
+    takes = []
+    for r in room:
+        takes.append(min(left, r // size))
+        left -= takes[-1]
+    return takes
+
+
+def plan_groups(sizes: dict[int, int], room: list[int]) -> list[tuple[int, int, int, int, int, int]]:
+    """Share out groups, given how many there are of each size, to shards with room for so many rows.
+
+    Returns (size, first, last, begin, end, shard): the shard gets the rows from
+    begin up to end of the groups of that size numbered first up to last. Groups
+    are spread evenly, unless filling shards in turn cuts fewer of them.
+    """
+    plans = []
+    for share in (_evenly, _in_turn):
+        free, plan = list(room), []
+        for size in sorted(sizes, reverse=True):
+            done = 0
+            for shard, k in enumerate(share(sizes[size], size, free)):
+                if k:
+                    plan.append((size, done, done + k, 0, size, shard))
+                    free[shard] -= k * size
+                    done += k
+            for number in range(done, sizes[size]):
+                begin = 0
+                while begin < size:
+                    shard = max(range(len(free)), key=free.__getitem__)
+                    end = min(size, begin + free[shard])
+                    plan.append((size, number, number + 1, begin, end, shard))
+                    free[shard] -= end - begin
+                    begin = end
+        plans.append(plan)
+    return min(plans, key=lambda plan: sum(end - begin < size for size, _, _, begin, end, _ in plan))
 
 
-def balanced_shards(docs: DataFrame, group: Column, shards: int, rounds: int = ROUNDS) -> DataFrame:
+def balanced_shards(docs: DataFrame, group: Column, shards: int) -> DataFrame:
     """Add shard, from 0 to shards - 1, and slot, gapless from 0 in each shard, to docs.
 
     Documents with an equal, non-null group are linked. Shards differ by at most
-    one row; a group leaves its shard only if it does not fit. docs needs doc_id,
-    which may be null or repeated: every row gets its own slot. Other columns
-    pass through, but for the names shard, slot, group and cell.
+    one row; a group is in one shard unless no shard has room for it. docs needs
+    doc_id, which may be null or repeated: every row gets its own slot. Other
+    columns pass through, but for the names shard, slot and group.
     """
-    start = F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(shards)).cast("int")
-    rows = stored(docs.drop("shard", "slot", "group", "cell").withColumns({"group": group, "cell": start}), "rows")
+    rows = stored(docs.drop("shard", "slot", "group").withColumn("group", group), "rows")
     total = rows.count()
-    quota = max(total // shards, 1)
-    cells = rows.where("group is not null").groupBy("group", "cell").agg(F.count(F.lit(1)).alias("n"))
-    several = cells.groupBy("group").agg(F.sum("n").alias("all")).where("all > 1").drop("all")
-    cells = stored(cells.join(several, "group").withColumn("shard", F.col("cell")), "cells")
-    for salt in range(rounds):
-        cells = _propagate(cells, quota, shards, salt)
-    # Linked documents take the first slots of their shard; the others, and those above quota, fill the gaps.
-    near = _numbered(rows.join(cells.drop("n"), ["group", "cell"], "left").withColumn("shard", F.coalesce("shard", F.lit(-1))), "shard", "slot")
-    near = stored(near, "placed")
-    size = [total // shards + (s < total % shards) for s in range(shards)]
-    held = {r["shard"]: r["n"] for r in near.where("shard >= 0").groupBy("shard").agg(F.count(F.lit(1)).alias("n")).collect()}
-    held = [min(size[s], held.get(s, 0)) for s in range(shards)]
-    ends, sizes = [], F.array(*(F.lit(n) for n in size))
-    for s in range(shards):
-        ends.append((ends[-1] if ends else 0) + size[s] - held[s])
-    fits = (F.col("shard") >= 0) & (F.col("slot") < F.element_at(sizes, F.greatest("shard", F.lit(0)) + 1))
-    rest = _numbered(near.where(~fits).drop("slot", "shard").withColumn("pool", F.lit(0)), "pool", "at").drop("pool")
-    shard = sum(((F.col("at") >= end).cast("int") for end in ends[:-1]), F.lit(0))
-    first = F.array(*(F.lit(held[s] - (ends[s] - size[s] + held[s])) for s in range(shards)))
-    rest = rest.withColumn("shard", shard).withColumn("slot", F.col("at") + F.element_at(first, F.col("shard") + 1))
-    return near.where(fits).unionByName(rest.drop("at")).drop("group", "cell").withColumn("slot", F.col("slot").cast("long"))
+    room = [total // shards + (s < total % shards) for s in range(shards)]
+    groups = rows.where("group is not null").groupBy("group").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    groups = stored(_numbered(groups, "size", "number", "group"), "groups")
+    sizes = {r["size"]: r["groups"] for r in groups.groupBy("size").agg(F.count(F.lit(1)).alias("groups")).collect()}
+    plan = plan_groups(sizes, room)
+    names = ("size", "first", "last", "begin", "end", "shard")
+    columns = [pa.array([run[k] for run in plan], pa.int64()) for k in range(len(names))]
+    runs = F.broadcast(docs.sparkSession.createDataFrame(pa.table(columns, names=names)))
+    planned = groups.join(runs, "size").where("number >= first and number < last")
+    planned = stored(planned.select("group", "size", "begin", "end", F.col("shard").cast("int").alias("shard")), "planned")
+    placed = rows.join(planned.where("end - begin = size").select("group", "shard"), "group", "left")
+    if any(end - begin < size for size, _, _, begin, end, _ in plan):
+        cut = planned.where("end - begin < size").select(
+            "group", F.col("begin").alias("_begin"), F.col("end").alias("_end"), "shard"
+        )
+        cut_groups = F.broadcast(cut.select("group").distinct())
+        parted = _numbered(rows.join(cut_groups, "group", "left_semi"), "group", "_at").join(F.broadcast(cut), "group")
+        parted = parted.where("_at >= _begin and _at < _end").select(*rows.columns, "shard")
+        placed = placed.join(cut_groups, "group", "left_anti").unionByName(parted)
+    # Linked documents take the first slots of their shard; the others fill the rest.
+    placed = stored(_numbered(placed.withColumn("shard", F.coalesce("shard", F.lit(-1))), "shard", "slot"), "placed")
+    held = [0] * shards
+    for _, first, last, begin, end, shard in plan:
+        held[shard] += (last - first) * (end - begin)
+    ends = [sum(room[: s + 1]) - sum(held[: s + 1]) for s in range(shards)]
+    home = sum(((F.col("slot") >= end).cast("int") for end in ends[:-1]), F.lit(0))
+    shift = F.array(*(F.lit(room[s] - ends[s]).cast("long") for s in range(shards)))
+    free = placed.where("shard = -1").withColumn("shard", home)
+    free = free.withColumn("slot", F.col("slot") + F.element_at(shift, F.col("shard") + 1))
+    both = placed.where("shard >= 0").unionByName(free)
+    return both.drop("group").withColumn("slot", F.col("slot").cast("long"))

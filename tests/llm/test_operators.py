@@ -93,8 +93,21 @@ def test_shards_are_even_and_keep_copies_together(spark):
         slots[r["shard"]].append(r["slot"])
     assert all(sorted(own) == list(range(len(own))) for own in slots.values())
     assert {len(own) for own in slots.values()} == {142, 143}
-    together = Counter(len({r["shard"] for r in placed if r["text"] == k}) for k in range(50))
-    assert together[1] >= 45
+    together = Counter(len({r["shard"] for r in placed if r["text"] == k}) for k in range(334))
+    assert together[1] == 330  # 47 groups of three fit a shard
+
+
+def test_a_very_large_group_leaves_the_others_whole(spark):
+    """A third of the rows is one text; the others are pairs and single documents."""
+    number = F.col("id")
+    text = F.when(number < 1000, -1).when(number < 2400, F.floor(number / 2)).otherwise(number)
+    rows = spark.range(3000).select(number.alias("doc_id"), text.alias("text"), F.lit(1).alias("size"))
+    placed = balanced_shards(rows, F.col("text"), 40).collect()
+    assert {(r["shard"], r["slot"]) for r in placed} == {(s, k) for s in range(40) for k in range(75)}
+    homes = defaultdict(set)
+    for r in placed:
+        homes[r["text"]].add(r["shard"])
+    assert len(homes.pop(-1)) == 14 and {len(own) for own in homes.values()} == {1}
 
 
 def test_every_row_gets_a_quality_verdict(docs):
