@@ -71,7 +71,9 @@ def source_targets(
     return ranked.select("source", "source_size", target.alias("target"))
 
 
-def mix_sources(docs: DataFrame, quality: Column | None = None, seed: int = 17) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, quality: Column | None = None, seed: int = 17, row_key: str | None = None
+) -> DataFrame:
     """Return doc_id, source, size, source_size, target and copies for each row of docs.
 
     copies says how often the mix holds the document: the source's whole passes,
@@ -80,14 +82,16 @@ def mix_sources(docs: DataFrame, quality: Column | None = None, seed: int = 17)
     source of its own. Rows that repeat a doc_id are taken or left together,
     unless the budget ends between them. A quality that is null or not positive
     counts as very low. The draw depends on seed and doc_id alone, so reruns
-    agree.
+    agree. row_key names a column that is unique, if doc_id is not; it is
+    returned too.
     """
     quality = text_quality(F.col("text")) if quality is None else quality
+    keys = ["doc_id", *([row_key] if row_key else [])]
     uniform = (F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     drawn = -F.log(uniform) / F.greatest(F.coalesce(quality, F.lit(0.0)), F.lit(1e-6))
     sized = stored(
         docs.select(
-            F.col("doc_id"),
+            *keys,
             F.col("source").cast("string").alias("source"),
             word_count(F.col("text")).alias("size"),
             (1 - F.exp(-drawn)).alias("key"),  # same order, from 0 to 1
@@ -102,8 +106,8 @@ def mix_sources(docs: DataFrame, quality: Column | None = None, seed: int = 17)
         (F.col("target") - passes * F.col("source_size")).alias("budget"),
     )
     rows = sized.withColumn("name", named).withColumn("key", F.least("key", F.lit(1 - 1e-12)))
-    taken = take_in_order(rows, plans, "name", "key", "size", "doc_id")
+    taken = take_in_order(rows, plans, "name", "key", "size", keys[-1])
     copies = F.col("passes") + (F.col("taken") & (F.col("size") > 0)).cast("int")
     return taken.join(plans, "name").select(
-        "doc_id", "source", "size", "source_size", "target", copies.alias("copies")
+        *keys, "source", "size", "source_size", "target", copies.alias("copies")
     )

@@ -25,22 +25,35 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
     return score_toxicity(docs, model, docs.columns).where("predicted = 0").select(docs.columns)
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """Store docs with a key of its own for each row, as doc_id may be null or repeated."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+
+
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """All documents, without the lines that a document with a smaller id has too."""
-    left = dedup_lines(docs)
+    own_id = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "_row"))
+    left = dedup_lines(with_row_keys(docs).withColumn("doc_id", own_id)).withColumn("doc_id", F.col("doc_id.doc_id"))
     return left.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    copies = near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of each group of near-duplicates, and all without an id."""
+    rows = with_row_keys(docs)
+    known = rows.where("doc_id is not null")
+    groups = near_duplicates(known.select(F.col("_row").alias("doc_id"), "text"))
+    members = groups.select(F.col("doc_id").alias("_row"), "component_id").join(known.select("_row", "doc_id"), "_row")
+    members = stored(members, "members")
+    first = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "_row"))["_row"].alias("_row"))
+    copies = members.join(first, "_row", "left_anti").select("_row")
+    return rows.join(copies, "_row", "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    copies = mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    return docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    rows = with_row_keys(docs)
+    copies = mix_sources(rows, row_key="_row").where("copies > 0").select("_row", "copies")
+    return rows.join(copies, "_row").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
