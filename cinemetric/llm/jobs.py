@@ -1,9 +1,10 @@
 """Entry points of the form job(spark, base_dir) -> DataFrame over a corpus folder.
 
 The folder holds documents.parquet (doc_id, text, lang, source), labels.parquet
-(doc_id, quality, toxic) and embeddings.parquet (vec_id, embedding, label). Each
-job applies one operator to the whole table and returns its decisions in a
-compact form, with checksums in place of texts and tokens.
+(doc_id, quality, toxic), embeddings.parquet (vec_id, embedding, label) and
+benchmark.parquet (item_id, text). Each job applies one operator to the whole
+table and returns its decisions in a compact form, with checksums in place of
+texts and tokens.
 """
 
 from __future__ import annotations
@@ -14,14 +15,17 @@ from pyspark.sql import functions as F
 from cinemetric.llm.embedding_duplicates import embedding_duplicates
 from cinemetric.llm.host_rules import quality_verdicts
 from cinemetric.llm.importance import resample
+from cinemetric.llm.license_scan import scan_licenses
 from cinemetric.llm.line_dedup import dedup_lines
 from cinemetric.llm.mixing import mix_sources
 from cinemetric.llm.near_duplicates import near_duplicates
 from cinemetric.llm.packing import pack_documents
 from cinemetric.llm.sharding import balanced_shards
 from cinemetric.llm.tables import read_table
+from cinemetric.llm.target_sample import sample_towards
 from cinemetric.llm.token_files import read_token_files, write_token_files
 from cinemetric.llm.toxicity import fit_toxicity, score_toxicity
+from cinemetric.llm.whitening import whiten
 
 SHARDS = 40
 
@@ -96,3 +100,29 @@ def even_shards(spark: SparkSession, base_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def target_sample(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weight of every document for resembling the benchmark texts, and the rank of those drawn."""
+    return sample_towards(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def whitened_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The leading whitened coordinates of every embedding, one row per component."""
+    white = whiten(read_table(spark, base_dir, "embeddings"))
+    coordinates = F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "of")
+    rows = white.select("vec_id", "n", "deviation", "identity_error", coordinates)
+    return rows.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        "n",
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "of.whitened",
+        "of.explained",
+        "identity_error",
+    )
+
+
+def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """License notices found in every document."""
+    return scan_licenses(read_table(spark, base_dir, "documents"))
