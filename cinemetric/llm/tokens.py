@@ -13,7 +13,9 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
-CACHED_WORDS = 700_000
+#: Memory for the words that a Python worker knows, with WORD_BYTES for what a word takes besides its text and ids.
+CACHE_BYTES = 100_000_000
+WORD_BYTES = 400
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -43,6 +45,7 @@ class WordEncoder:
         self.letters = Tokenizer(self.tokenizer.model)
         self.letters.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
         self.known: dict[str, bytes] = {}
+        self.held = 0
         vocabulary = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=bool)
         self.ends[[code for token, code in vocabulary.items() if token.endswith("</w>")]] = True
@@ -64,8 +67,10 @@ class WordEncoder:
     def learn(self, words: list[str]) -> None:
         """Make the ids of all these words known."""
         known = self.known
-        if len(known) > CACHED_WORDS:
+        if self.held > CACHE_BYTES:
             known.clear()
+            self.held = 0
+        before = len(known)
         new = [word for word in words if word not in known]
         plain = [word for word in new if _PLAIN.fullmatch(word)]
         marked = [word for word in plain if word[-1] in ".,"]
@@ -76,6 +81,7 @@ class WordEncoder:
         if rest:
             known.update(zip(rest, self._each(rest)))
         known.update((word, known[word[:-1]] + known[word[-1]]) for word in marked)
+        self.held += WORD_BYTES * (len(known) - before) + sum(len(word) + len(known[word]) for word in new)
 
     def encode(self, texts: pa.Array, end_id: int) -> list[bytes]:
         """Little-endian 32-bit ids of each text and end_id; null counts as empty."""
