@@ -58,6 +58,31 @@ def roots(n: int, linked_to: Callable[[int], np.ndarray]) -> np.ndarray:
     return root
 
 
+def ties(ids: np.ndarray, blocks: np.ndarray, linked_to: Callable[[int], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Few edges that connect what a meeting's links connect; ids must ascend.
+
+    Where a block meets itself, each row is tied to the smallest id it can reach.
+    Where two blocks meet, ties within a block are known from there, so only the
+    smallest ids of the blocks' own groups are tied. A group's edges so grow with
+    its rows, not with the number of meetings.
+    """
+    rows: dict[int, np.ndarray] = {}
+
+    def remembered(i: int) -> np.ndarray:
+        if i not in rows:
+            rows[i] = linked_to(i)
+        return rows[i]
+
+    everyone = np.arange(len(ids))
+    if (blocks == blocks[0]).all():
+        root, heads = roots(len(ids), linked_to), everyone
+    else:
+        own = roots(len(ids), lambda i: remembered(i) & (blocks == blocks[i]))
+        root, heads = roots(len(ids), remembered), np.flatnonzero(own == everyone)
+    tied = heads[root[heads] != heads]
+    return ids[root[tied]], ids[tied]
+
+
 def edge_batch(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
     empty = [np.empty(0, dtype=np.int64)]
     a, b = (np.concatenate([x[k] for x in found] or empty) for k in (0, 1))

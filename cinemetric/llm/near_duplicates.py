@@ -11,8 +11,8 @@ themselves, when the agreements of a candidate pair are counted. Groups of
 candidates are then linked on their full shingle sets.
 
 Large posting lists and large groups are compared block against block, so that
-no task holds more than two blocks, and each task returns at most one edge per
-document instead of all pairs.
+no task holds more than two blocks. The tasks return only as many edges as it
+takes to connect what belongs together, instead of all pairs.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinemetric.llm import wordhash
-from cinemetric.llm.blocks import EDGES, deal_blocks, edge_batch, meetings, roots
+from cinemetric.llm.blocks import EDGES, deal_blocks, edge_batch, meetings, ties
 from cinemetric.llm.components import connected_components
 from cinemetric.llm.tables import stored
 
@@ -84,16 +84,14 @@ def _post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count agreeing coordinates within each posting list; an edge joins each document to its root."""
+    """Count agreeing coordinates within each posting list and tie the documents that agree often enough."""
     found = []
     for table in meetings(batches):
         if table.num_rows > 1:
-            ids = table.column("doc_id").to_numpy()
+            ids, blocks = (table.column(c).to_numpy() for c in ("doc_id", "block"))
             values = np.frombuffer(b"".join(table.column("signature").to_pylist()), dtype=np.uint32)
             values = np.ascontiguousarray(values.reshape(-1, COORDINATES).T)
-            root = roots(len(ids), lambda i: (values == values[:, i : i + 1]).sum(axis=0) >= MATCHES)
-            tied = root != np.arange(len(ids))
-            found.append((ids[root[tied]], ids[tied]))
+            found.append(ties(ids, blocks, lambda i: (values == values[:, i : i + 1]).sum(axis=0) >= MATCHES))
     yield edge_batch(found)
 
 
@@ -113,7 +111,7 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table in meetings(batches):
         if table.num_rows < 2:
             continue
-        ids = table.column("doc_id").to_numpy()
+        ids, blocks = (table.column(c).to_numpy() for c in ("doc_id", "block"))
         sets = [np.frombuffer(x, dtype=np.uint64) for x in table.column("shingles").to_pylist()]
         sizes = np.array([len(x) for x in sets])
         owner = np.repeat(np.arange(len(sets)), sizes)
@@ -129,9 +127,7 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             common = np.bincount(holders[at], minlength=len(ids))
             return 100 * common >= SIMILAR_PERCENT * (sizes + sizes[i] - common)
 
-        root = roots(len(ids), linked_to)
-        tied = root != np.arange(len(ids))
-        found.append((ids[root[tied]], ids[tied]))
+        found.append(ties(ids, blocks, linked_to))
     yield edge_batch(found)
 
 
@@ -149,8 +145,8 @@ def candidate_edges(heads: DataFrame) -> DataFrame:
         .select("doc_id", "signature", F.explode("pairs").alias("p"))
         .select("doc_id", "signature", "p.pair", "p.size")
     )
-    met = deal_blocks(merged, "pair", "size", "doc_id").select("meeting", "doc_id", "signature")
-    return met.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(_match, EDGES)
+    met = deal_blocks(merged, "pair", "size", "doc_id").select("meeting", "block", "doc_id", "signature")
+    return met.repartition("meeting").sortWithinPartitions("meeting", "doc_id").mapInArrow(_match, EDGES)
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -182,8 +178,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = texts.join(wanted, "doc_id").mapInArrow(
         _shingles, "doc_id long, component long, size long, shingles binary"
     )
-    met = deal_blocks(sets, "component", "size", "doc_id").select("meeting", "doc_id", "shingles")
-    links = met.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(_confirm, EDGES)
+    met = deal_blocks(sets, "component", "size", "doc_id").select("meeting", "block", "doc_id", "shingles")
+    links = met.repartition("meeting").sortWithinPartitions("meeting", "doc_id").mapInArrow(_confirm, EDGES)
     reached = connected_components(links).withColumnRenamed("id", "head")
     named = classes.join(reached, "head", "left").select(
         "print_1", "print_2", F.coalesce("component", "head").alias("component")
