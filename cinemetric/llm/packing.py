@@ -111,6 +111,7 @@ def _cut(definition: str, capacity: int, end_id: int):
                     ],
                     names=["doc_id", "piece", "start", "length", "ids_crc32", "task", "number", "ids"],
                 )
+        encoder.forget()
 
     return run
 

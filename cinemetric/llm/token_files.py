@@ -63,6 +63,7 @@ def _encode(definition: str, folder: str, end_id: int, width: str):
                     docs.append(batch.column("doc_id").to_numpy(zero_copy_only=False).astype("<i8"))
                     sizes.append(np.array([len(x) // 4 for x in coded], dtype="<i8"))
                     out.write(np.frombuffer(b"".join(coded), dtype="<u4").astype(width).tobytes())
+        encoder.forget()
         ends = np.cumsum(np.concatenate(sizes))
         with system.open_output_stream(f"{path}/{name}.len") as out:
             out.write(np.concatenate([*docs, ends]).astype("<i8").tobytes())

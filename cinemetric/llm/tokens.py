@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
-#: Memory for the words that a Python worker knows, with WORD_BYTES for what a word takes besides its text and ids.
+#: Memory for the words that a task knows, with WORD_BYTES for what a word takes besides its text and ids.
 CACHE_BYTES = 100_000_000
 WORD_BYTES = 400
 
@@ -50,6 +50,11 @@ class WordEncoder:
         self.ends = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=bool)
         self.ends[[code for token, code in vocabulary.items() if token.endswith("</w>")]] = True
 
+    def forget(self) -> None:
+        """Free the known words; tasks do so when they end, as a worker outlives them."""
+        self.known.clear()
+        self.held = 0
+
     def _each(self, words: list[str]) -> Iterator[bytes]:
         coded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
         return (np.array(code.ids, dtype="<u4").tobytes() for code in coded)
@@ -68,8 +73,7 @@ class WordEncoder:
         """Make the ids of all these words known."""
         known = self.known
         if self.held > CACHE_BYTES:
-            known.clear()
-            self.held = 0
+            self.forget()
         before = len(known)
         new = [word for word in words if word not in known]
         plain = [word for word in new if _PLAIN.fullmatch(word)]
@@ -102,5 +106,5 @@ class WordEncoder:
 
 @lru_cache(maxsize=1)
 def word_encoder(definition: str) -> WordEncoder:
-    """The encoder of this Python worker, kept from task to task with the words it knows."""
+    """The encoder of this Python worker, kept from task to task."""
     return WordEncoder(definition)
