@@ -40,11 +40,15 @@ def unbundled(rows: DataFrame, docs: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that the toxicity model, fitted on the labelled ones, doesn't reject.
 
-    Null and empty texts stay.
+    A verdict depends on the text alone. Only digests of rejected texts come back
+    from the scoring, and all documents with such a text go. Null texts stay.
     """
     model = fit_toxicity(docs, read_table(spark, base_dir, "labels"))
-    rows = bundled(docs)
-    return unbundled(score_toxicity(rows, model, rows.columns).where("predicted = 0"), docs)
+    digest = [F.xxhash64("text"), F.xxhash64(F.lit(1), F.col("text"))]
+    texts = docs.select("doc_id", "text", digest[0].alias("digest_1"), digest[1].alias("digest_2")).where("text is not null")
+    scored = score_toxicity(texts, model, ["doc_id", "digest_1", "digest_2"])
+    rejected = stored(scored.where("predicted = 1").select("digest_1", "digest_2").distinct(), "rejected")
+    return docs.join(rejected, (digest[0] == rejected["digest_1"]) & (digest[1] == rejected["digest_2"]), "left_anti")
 
 
 def with_row_keys(docs: DataFrame) -> DataFrame:
