@@ -16,12 +16,16 @@ def reply_object(body: Column) -> Column:
 
     Non-string members keep their JSON text, and an explicit JSON null stays a
     key with a NULL value, so an absent member can be told from a null one.
-    The body is read as the only element of an array, which rules out text
-    after the object.
+    The body is read as the first of two array elements. The second holds a digest
+    of the body, which no body can contain, so a body that closes the array itself
+    or goes on after its object is refused.
     """
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    read = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string,string>>", strict)
-    return F.when(F.size(read) == 1, F.try_element_at(read, F.lit(1)))
+    digest = F.sha2(body, 256)
+    framed = F.concat(F.lit("["), body, F.lit(',{"end":"'), digest, F.lit('"}]'))
+    read = F.from_json(framed, "array<map<string,string>>", strict)
+    whole = (F.size(read) == 2) & (F.try_element_at(F.try_element_at(read, F.lit(2)), F.lit("end")) == digest)
+    return F.when(whole, F.try_element_at(read, F.lit(1)))
 
 
 def reply_hit(status: Column, obj: Column) -> Column:

@@ -302,15 +302,26 @@ def run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return loads.run_summary(load, warehouse)
 
 
+def _refreshed_warehouse(spark: SparkSession, base_dir: str, label: str) -> Warehouse:
+    """A loaded warehouse after a refresh with the catalog changes, answered from the stored replies."""
+    load, warehouse = _loaded_warehouse(spark, base_dir, label)
+    service = lookups.stored_service(load.inputs.lookup_replies, F.current_timestamp())
+    loads.refresh_warehouse(warehouse, load.inputs.catalog_changes, service)
+    return warehouse
+
+
+def warehouse_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All movies after a refresh of the stored tables, with the number of their genre links and ratings."""
+    return loads.movies_with_counts(_refreshed_warehouse(spark, base_dir, "warehouse-refresh"))
+
+
 def load_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
-    load, warehouse = _loaded_warehouse(spark, base_dir, "load-incremental")
-    loads.apply_change_feed(warehouse, load.inputs.catalog_changes, load.inputs.lookup_replies)
+    warehouse = _refreshed_warehouse(spark, base_dir, "load-incremental")
     return loads.stored_table(warehouse, "movies").select(*BASE_MOVIE_COLUMNS)
 
 
 def genre_ids_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
-    load, warehouse = _loaded_warehouse(spark, base_dir, "genre-ids")
-    loads.apply_change_feed(warehouse, load.inputs.catalog_changes, load.inputs.lookup_replies)
+    warehouse = _refreshed_warehouse(spark, base_dir, "genre-ids")
     return loads.stored_table(warehouse, "genres")
 
 

@@ -26,7 +26,7 @@ def lookup_keys(movies: DataFrame) -> DataFrame:
 
 def latest_replies(replies: DataFrame) -> DataFrame:
     """The reply that answers each (``t``, ``y``): latest ``fetched_at``, then status 200,
-    then the smallest body (binary order, NULL last).
+    then the smallest body (binary order, NULL last), then the smallest status.
 
     ``min_by`` over an ordering struct is a partial aggregate, so many replies
     of one key cost one row per map task, and grouping treats a NULL year as
@@ -37,6 +37,7 @@ def latest_replies(replies: DataFrame) -> DataFrame:
         F.coalesce(F.col("status") != 200, F.lit(True)).alias("b"),
         F.col("body").isNull().alias("c"),
         F.col("body").alias("d"),
+        F.col("status").alias("e"),
     )
     chosen = F.min_by(F.struct("status", "body", "fetched_at"), order)
     return replies.groupBy("t", "y").agg(chosen.alias("r")).select("t", "y", "r.status", "r.body", "r.fetched_at")

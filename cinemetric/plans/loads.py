@@ -13,13 +13,26 @@ from pyspark.sql import functions as F
 
 from cinemetric.operators import changes as ch
 from cinemetric.operators import enrich, genres, integrity
-from cinemetric.operators.skew import frequent_keys, salted_join
+from cinemetric.plans import rating_store
 from cinemetric.plans.etl import CatalogLoad, load_violations
+from cinemetric.plans.lookups import Service
 from cinemetric.plans.reports import quality_gate
 from cinemetric.plans.warehouse import Layout, LoadRejected, Warehouse
-from cinemetric.schemas import BASE_MOVIE_COLUMNS, MOVIE_COLUMNS, RATING_COLUMNS, RATINGS, TABLE_LABELS
+from cinemetric.schemas import BASE_MOVIE_COLUMNS, MOVIE_COLUMNS, RATING_COLUMNS, RATINGS, TABLE_LABELS, USER_RATINGS
 
 STORED_TABLES = ("movies", "genres", "movie_genres", "ratings")
+#: A load goes on only if more than this share of its movies have a known release year.
+MIN_YEAR_SHARE = 0.8
+SUMMARY_METRICS = (
+    "movies_read",
+    "ratings_read",
+    "movies_loaded",
+    "movies_quarantined",
+    "ratings_loaded",
+    "genres_loaded",
+    "links_loaded",
+    "lookup_calls",
+)
 
 
 def _check(tables: dict[str, DataFrame]) -> None:
@@ -36,27 +49,34 @@ def require_known_years(movies: DataFrame, min_share: float) -> None:
         raise LoadRejected(f"{found['year_known']} of {found['movie_count']} movies have a release year")
 
 
-def run_catalog_load(load: CatalogLoad, warehouse: Warehouse, min_year_share: float | None = None) -> int:
+def run_catalog_load(
+    load: CatalogLoad, warehouse: Warehouse, min_year_share: float | None = MIN_YEAR_SHARE
+) -> int:
     """Whole load: write the response table once, enrich from it, normalize genres,
     write the four tables and the quarantine, check the load profile on the
     staged tables and publish them as one version.
 
     A rejected check raises ``LoadRejected`` and publishes nothing, so the
     previous tables stay readable; rerunning on the same inputs gives
-    identical tables. With ``min_year_share`` the load stops before its first
-    write if too few movies have a known release year.
+    identical tables. The load stops before its first write unless there are
+    movies and more than ``min_year_share`` of them have a known release year;
+    None switches that gate off.
     """
     if min_year_share is not None:
         require_known_years(load.movies_base, min_year_share)
     tx = warehouse.begin()
+    for name in rating_store.BUCKETED:  # a reload replaces earlier contents
+        tx.drop(name)
+    tx.marks.pop(rating_store.BUCKETS, None)
     tx.replace("responses", load.responses)
     written = CatalogLoad(load.inputs, responses=tx.staged("responses"))
     tx.replace("movie_quarantine", written.quarantine)
     tx.replace("movies", written.movies.select(*MOVIE_COLUMNS))
-    tx.replace("genres", written.genres)
-    tx.replace("movie_genres", written.movie_genres)
-    tx.replace("ratings", written.ratings.select(*RATING_COLUMNS))
-    tx.set_mark("ratings", arrival_mark(load.inputs.user_ratings))
+    movies = tx.staged("movies")
+    tx.replace("genres", genres.genre_dimension(movies))
+    tx.replace("movie_genres", genres.genre_bridge(movies, tx.staged("genres")))
+    _, latest = rating_store.add_ratings(tx, load.inputs.user_ratings, movies, load.hot_movies)
+    tx.set_mark("ratings", None if latest is None else str(latest))
     _check({name: tx.staged(name) for name in STORED_TABLES})
     return tx.commit()
 
@@ -75,77 +95,89 @@ def stored_counts(warehouse: Warehouse) -> DataFrame:
 def run_summary(load: CatalogLoad, warehouse: Warehouse) -> DataFrame:
     """One row of counts describing a load into ``warehouse``.
 
-    Each count is a lazy one-row aggregate; they are stacked and pivoted into
-    one row, so no cross join and no driver-side assembly is needed.
+    Rows of stored tables were counted while they were written. Every rating read
+    is in one of the two rating tables. Only the catalog, which may repeat a movie,
+    and the quarantined movies are counted here.
     """
-    metrics = {
-        "movies_read": load.inputs.movie_catalog,
-        "ratings_read": load.inputs.user_ratings,
-        "movies_loaded": warehouse.read("movies"),
-        "movies_quarantined": warehouse.read("movie_quarantine").select("movieId").distinct(),
-        "ratings_loaded": warehouse.read("ratings", RATINGS),
-        "genres_loaded": warehouse.read("genres"),
-        "links_loaded": warehouse.read("movie_genres"),
-        "lookup_calls": warehouse.read("responses"),
+    written = warehouse.row_counts()
+    known = {
+        "ratings_read": written["ratings"] + written[rating_store.WAITING],
+        "movies_loaded": written["movies"],
+        "ratings_loaded": written["ratings"],
+        "genres_loaded": written["genres"],
+        "links_loaded": written["movie_genres"],
+        "lookup_calls": written["responses"],
     }
-    stacked = reduce(
-        DataFrame.unionByName,
-        [df.agg(F.count(F.lit(1)).alias("value")).select(F.lit(k).alias("metric"), "value") for k, df in metrics.items()],
-    )
-    names = list(metrics)
-    return stacked.groupBy().pivot("metric", names).agg(F.first("value")).select(
-        *[F.col(n).cast("long").alias(n) for n in names]
-    )
+    read = load.inputs.movie_catalog.agg(F.count(F.lit(1)).alias("n")).select(F.lit("movies_read").alias("metric"), "n")
+    held = warehouse.read("movie_quarantine").agg(F.count_distinct("movieId").alias("n"))
+    counted = read.unionByName(held.select(F.lit("movies_quarantined").alias("metric"), "n"))
+
+    def value(metric: str):
+        return F.lit(known[metric]) if metric in known else F.max(F.when(F.col("metric") == metric, F.col("n")))
+
+    return counted.agg(*(value(metric).cast("long").alias(metric) for metric in SUMMARY_METRICS))
 
 
-def apply_change_feed(warehouse: Warehouse, changes: DataFrame, replies: DataFrame) -> int:
-    """Merge the change feed into the stored tables as a new version.
+def refresh_warehouse(warehouse: Warehouse, changes: DataFrame, service: Service) -> int:
+    """Bring all stored tables up to date with the change feed, as one new version.
 
-    Movies: unchanged rows are kept, the winning upserts are inserted or
-    replaced and deletes removed.  Upserted movies are enriched from the
-    stored replies.  Genres keep their ids; new names are numbered after the
-    current maximum.  Links of changed and deleted movies are rebuilt and
-    ratings of deleted movies removed.  Applying the same feed again gives
-    the same tables.
+    The result equals a full load of a catalog with the current titles and genres.
+    Movies without changes keep their rows, the winning upserts are inserted or
+    replaced and deletes removed. ``service`` is asked only for lookup keys that
+    the response table doesn't have yet. Genres keep their ids; new names are
+    numbered after the current maximum. Links of changed and deleted movies are
+    rebuilt. Ratings move between the loaded and the waiting ones, and buckets
+    without such ratings keep their files. Applying the same feed again changes
+    nothing.
     """
     movies = warehouse.read("movies")
-    wins = ch.winning_changes(ch.valid_changes(changes))
+    tx = warehouse.begin()
+    tx.replace("catalog_changes", ch.winning_changes(ch.valid_changes(changes)))
+    wins = tx.staged("catalog_changes")
     touched = wins.select("movieId")
     upserted = ch.derive_upserts(wins)
     keys = enrich.lookup_keys(upserted)
-    enriched = enrich.enrich_movies(upserted, enrich.answer_keys(keys, replies)).select(*MOVIE_COLUMNS)
-    new_movies = movies.join(touched, "movieId", "left_anti").unionByName(enriched)
+    fresh = enrich.null_safe_key_join(keys, tx.staged("responses").select("t", "y"), "left_anti")
+    tx.append("responses", service(fresh).select("t", "y", "status", "body"))
+    enriched = enrich.enrich_movies(upserted, tx.staged("responses")).select(*MOVIE_COLUMNS)
+    tx.replace("movies", movies.join(touched, "movieId", "left_anti").unionByName(enriched))
+    current = tx.staged("movies").select("movieId")
 
-    tx = warehouse.begin()
-    tx.replace("movies", new_movies)
-    staged_movies = tx.staged("movies")
-    dimension = genres.extend_genre_ids(warehouse.read("genres"), staged_movies)
-    tx.replace("genres", dimension)
-    dim = tx.staged("genres")
+    tx.replace("genres", genres.extend_genre_ids(warehouse.read("genres"), tx.staged("movies")))
     kept_links = warehouse.read("movie_genres").join(
         touched.withColumnRenamed("movieId", "movie_id"), "movie_id", "left_anti"
     )
     pairs = genres.movie_genre_names(upserted.select("movieId", "genres"))
-    new_links = pairs.join(dim, "genre_name").select(F.col("movieId").alias("movie_id"), "genre_id")
+    new_links = pairs.join(tx.staged("genres"), "genre_name").select(F.col("movieId").alias("movie_id"), "genre_id")
     tx.replace("movie_genres", kept_links.unionByName(new_links))
-    deleted = wins.where(F.col("op") == ch.DELETE).select("movieId")
-    tx.replace("ratings", warehouse.read("ratings", RATINGS).join(deleted, "movieId", "left_anti"))
+
+    before = movies.select("movieId")
+    rating_store.move_ratings(
+        tx, current.join(before, "movieId", "left_anti"), before.join(current, "movieId", "left_anti")
+    )
     _check({name: tx.staged(name) for name in STORED_TABLES})
     return tx.commit()
 
 
+def movies_with_counts(warehouse: Warehouse) -> DataFrame:
+    """The stored movies with genre_links and rating_rows, the number of their links and ratings."""
+    links = warehouse.read("movie_genres").groupBy(F.col("movie_id").alias("movieId")).agg(F.count(F.lit(1)).alias("genre_links"))
+    rated = warehouse.read("ratings", RATINGS).groupBy("movieId").agg(F.count(F.lit(1)).alias("rating_rows"))
+    joined = stored_table(warehouse, "movies").join(links, "movieId", "left").join(rated, "movieId", "left")
+    return joined.fillna(0, ["genre_links", "rating_rows"])
+
+
 def cascade_delete(warehouse: Warehouse, movie_ids: list[int], genre_ids: list[int]) -> int:
     """Delete movies and genres with everything depending on them, as a new version.
 
     A movie takes its links and ratings with it; a genre takes its links.  Ids
-    not present are ignored.  The new version's tables are written to new
+    not present are ignored.  The ratings wait outside the ratings table, as those
+    of any movie that isn't loaded.  The new version's tables are written to new
     folders, never over the folders being read.
     """
     spark = warehouse.spark
     gone_movies = spark.createDataFrame([(int(i),) for i in movie_ids], "movieId long")
     gone_genres = spark.createDataFrame([(int(i),) for i in genre_ids], "genre_id int")
-    ratings = warehouse.read("ratings", RATINGS)
-    hot = frequent_keys(ratings, "movieId")
     tx = warehouse.begin()
     tx.replace("movies", warehouse.read("movies").join(gone_movies, "movieId", "left_anti"))
     tx.replace("genres", warehouse.read("genres").join(gone_genres, "genre_id", "left_anti"))
@@ -156,7 +188,7 @@ def cascade_delete(warehouse: Warehouse, movie_ids: list[int], genre_ids: list[i
         .select("movie_id", "genre_id")
     )
     tx.replace("movie_genres", links)
-    tx.replace("ratings", salted_join(ratings, gone_movies, "movieId", "left_anti", hot).select(*RATING_COLUMNS))
+    rating_store.move_ratings(tx, gone_movies.limit(0), gone_movies)
     return tx.commit()
 
 
@@ -196,13 +228,6 @@ def stored_table(warehouse: Warehouse, name: str) -> DataFrame:
     return df.select(*order) if order else df
 
 
-def arrival_mark(user_ratings: DataFrame, before: str | int | None = None) -> str | None:
-    """The greatest ``received_at`` in microseconds since 1970, or ``before`` if that is later."""
-    latest = user_ratings.agg(F.max(F.unix_micros("received_at"))).first()[0]
-    known = [int(m) for m in (latest, before) if m is not None]
-    return str(max(known)) if known else None
-
-
 def append_new_ratings(
     warehouse: Warehouse, user_ratings: DataFrame, movie_ids: DataFrame, mark=None, hot: dict | None = None
 ) -> tuple[int, DataFrame]:
@@ -211,26 +236,24 @@ def append_new_ratings(
     Appended files keep ``received_at``; the ratings table is read with its
     four stored columns, so older and newer files read alike.
 
-    Appended rows are those of loaded movies with ``received_at`` strictly
-    after the mark, which counts microseconds since 1970 and so means the same
-    in every time zone; the new mark is the greatest ``received_at`` of all
-    rows read and never lies before the old one.  Rows and mark are published
-    in one commit, so a rerun after a stop appends nothing twice.
+    Returned are the version and the appended rows of loaded movies; those of
+    other movies are kept as waiting. The mark counts microseconds since 1970 and
+    so means the same in every time zone; the new one is the greatest
+    ``received_at`` of all rows read and never lies before the old one.  Rows and
+    mark are published in one commit, so a rerun after a stop appends nothing twice.
     """
     table = "ratings"
     if mark is None:
         mark = warehouse.marks().get(table)
     rows = user_ratings
     if mark is not None:
-        rows = rows.where(F.unix_micros("received_at") > int(mark))
-    appended = salted_join(rows, movie_ids.select("movieId"), "movieId", "left_semi", hot).select(
-        *RATING_COLUMNS, "received_at"
-    )
+        rows = rows.where(F.col("received_at") > F.timestamp_micros(F.lit(int(mark))))
     tx = warehouse.begin()
-    path = tx.append(table, appended)
-    tx.set_mark(table, arrival_mark(user_ratings, mark))
-    version = tx.commit()
-    return version, warehouse.spark.read.parquet(path)
+    paths, latest = rating_store.add_ratings(tx, rows, movie_ids, hot, keep_arrival=True)
+    known = [int(m) for m in (latest, mark) if m is not None]
+    tx.set_mark(table, str(max(known)) if known else None)
+    version, spark = tx.commit(), warehouse.spark
+    return version, spark.read.schema(USER_RATINGS).parquet(*paths) if paths else spark.createDataFrame([], USER_RATINGS)
 
 
 def strict_ratings_load(warehouse: Warehouse, user_ratings: DataFrame, movie_ids: DataFrame, hot=None) -> int:

@@ -14,7 +14,11 @@ latest commit, so:
 A table in a version is a list of folders: an unchanged table keeps the
 previous folders, an append adds one, a rewrite replaces them.  Commit
 records also carry named marks (such as the last loaded arrival time), so a
-mark moves only together with the rows it covers.
+mark moves only together with the rows it covers, and the number of rows of each
+table, counted while they were written.
+
+A table may be stored in buckets, one folder each. A later version can then
+replace some of its buckets and keep the files of all others.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -32,6 +36,7 @@ LOG_SCHEMA = T.StructType(
         T.StructField("table", T.StringType()),
         T.StructField("paths", T.ArrayType(T.StringType())),
         T.StructField("mark", T.StringType()),
+        T.StructField("rows", T.LongType()),
         T.StructField("version", T.IntegerType()),
     ]
 )
@@ -76,6 +81,10 @@ class Warehouse:
     def manifest(self) -> dict[str, list[str]]:
         return {r["table"]: list(r["paths"]) for r in self._log() if r["paths"]}
 
+    def row_counts(self) -> dict[str, int]:
+        """Rows of each stored table, as counted when they were written."""
+        return {r["table"]: r["rows"] for r in self._log() if r["rows"] is not None}
+
     def marks(self) -> dict[str, str]:
         return {r["table"]: r["mark"] for r in self._log() if r["mark"] is not None}
 
@@ -102,12 +111,13 @@ class Transaction:
         self.version = self.base_version + 1
         self.tables = warehouse.manifest()
         self.marks = warehouse.marks()
+        self.rows = warehouse.row_counts()
         self.token = uuid.uuid4().hex[:8]
 
     def _new_path(self, table: str) -> str:
         return f"{self.wh.root}/{table}/v{self.version:06d}-{self.token}-{uuid.uuid4().hex[:6]}"
 
-    def _write(self, table: str, df: DataFrame, layout: Layout | None) -> str:
+    def _write(self, table: str, df: DataFrame, layout: Layout | None) -> tuple[str, int]:
         path = self._new_path(table)
         layout = layout or Layout()
         out = df
@@ -118,24 +128,47 @@ class Transaction:
             out = out.repartitionByRange(*layout.range_by)
         if layout.sort_by:
             out = out.sortWithinPartitions(*layout.sort_by)
-        writer = out.write.mode("errorifexists")
+        written = Observation()
+        writer = out.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
         if layout.partition_by:
             writer = writer.partitionBy(*layout.partition_by)
         writer.parquet(path)
-        return path
+        return path, written.get["rows"]
+
+    def write_folders(
+        self, table: str, df: DataFrame, by: list[str], counts: dict[str, Column], unwritten: tuple[str, ...] = ()
+    ) -> tuple[dict[str, str], dict]:
+        """Write ``df`` to one folder per value of ``by``, without adding them to a table yet.
+
+        Returns the path of each folder by its name, such as ``bucket=3``, and the
+        results of the aggregates ``counts``, which may use the columns ``unwritten``.
+        Adaptive execution splits large folders over several tasks and files.
+        """
+        path, seen = self._new_path(table), Observation()
+        out = df.hint("rebalance", *by).observe(seen, *(c.alias(name) for name, c in counts.items())).drop(*unwritten)
+        out.write.mode("errorifexists").partitionBy(*by).parquet(path)
+        files = self.wh.spark.read.schema(df.schema).parquet(path).inputFiles()
+        names = {"/".join(file.split("/")[-len(by) - 1 : -1]) for file in files}
+        return {name: f"{path}/{name}" for name in sorted(names)}, seen.get
 
     def replace(self, table: str, df: DataFrame, layout: Layout | None = None) -> str:
         """Rewrite ``table`` in the new version."""
-        path = self._write(table, df, layout)
+        path, self.rows[table] = self._write(table, df, layout)
         self.tables[table] = [path]
         return path
 
     def append(self, table: str, df: DataFrame, layout: Layout | None = None) -> str:
         """Add the rows of ``df`` to ``table`` in the new version."""
-        path = self._write(table, df, layout)
+        path, rows = self._write(table, df, layout)
         self.tables[table] = self.tables.get(table, []) + [path]
+        self.rows[table] = self.rows.get(table, 0) + rows
         return path
 
+    def drop(self, table: str) -> None:
+        """Leave ``table`` out of the new version; earlier versions keep it."""
+        self.tables.pop(table, None)
+        self.rows.pop(table, None)
+
     def staged(self, table: str) -> DataFrame:
         """A table as the new version will show it, before it is committed."""
         return self.wh.spark.read.parquet(*self.tables[table])
@@ -146,9 +179,9 @@ class Transaction:
     def commit(self) -> int:
         """Publish the new version by writing its commit record."""
         rows = [
-            (name, paths, self.marks.get(name), self.version) for name, paths in sorted(self.tables.items())
+            (name, paths, self.marks.get(name), self.rows.get(name), self.version) for name, paths in sorted(self.tables.items())
         ]
-        rows += [(name, [], mark, self.version) for name, mark in self.marks.items() if name not in self.tables]
+        rows += [(name, [], mark, None, self.version) for name, mark in self.marks.items() if name not in self.tables]
         record = self.wh.spark.createDataFrame(rows, LOG_SCHEMA).drop("version")
         record.coalesce(1).write.mode("errorifexists").parquet(f"{self.wh.log_dir}/version={self.version}")
         return self.version

@@ -92,6 +92,9 @@ REPLIES = [
     (401, '{"Response":"True","Director":"R. Vale"}', False, "N/A"),
     (None, None, False, "N/A"),
     (200, '{"Response":"True","Director":7}', True, "7"),
+    (200, '{"Response":"True","Director":"R. Vale"} more', False, "N/A"),
+    (200, '{"Response":"True","Director":"R. Vale"}] more', False, "N/A"),
+    (200, '{"Response":"True","Director":"R. Vale"},{"end":"1"}] more', False, "N/A"),
 ]
 
 

@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
+from cinemetric import schemas
+from cinemetric.operators.catalog import accepted_catalog
+from cinemetric.operators.changes import valid_changes, winning_changes
 from cinemetric.plans import loads
+from cinemetric.plans import rating_store
 from cinemetric.plans.etl import CatalogLoad
+from cinemetric.plans.lookups import stored_service
 from cinemetric.plans.warehouse import LoadRejected, Warehouse
 from cinemetric.sources.tables import RawInputs, read_inputs
 from tests.golden import golden_inputs
@@ -29,20 +38,20 @@ def test_reload_gives_identical_tables(spark, scratch, data_root):
 
 def test_rejected_load_keeps_previous_version(spark, scratch, monkeypatch):
     wh = Warehouse(spark, scratch)
-    loads.run_catalog_load(CatalogLoad(golden_inputs(spark)), wh)
+    loads.run_catalog_load(CatalogLoad(golden_inputs(spark)), wh, min_year_share=None)
     before = rows(wh.read("movies"))
     broken = CatalogLoad(golden_inputs(spark))
     duplicated = broken.movies.unionByName(broken.movies.where("movieId = 1"))
     monkeypatch.setattr(CatalogLoad, "movies", property(lambda self: duplicated))
     with pytest.raises(LoadRejected):
-        loads.run_catalog_load(broken, wh)
+        loads.run_catalog_load(broken, wh, min_year_share=None)
     assert wh.current_version() == 1
     assert rows(wh.read("movies")) == before
 
 
 def test_cascade_delete_of_movie_one(spark, scratch):
     wh = Warehouse(spark, scratch)
-    loads.run_catalog_load(CatalogLoad(golden_inputs(spark)), wh)
+    loads.run_catalog_load(CatalogLoad(golden_inputs(spark)), wh, min_year_share=None)
     loads.cascade_delete(wh, [1, 12345], [])
     got = {r["table_name"]: r["record_count"] for r in loads.stored_counts(wh).collect()}
     assert got == {"Movies": 6, "Ratings": 63, "Genres": 4, "Movie-Genre Relationships": 5}
@@ -53,10 +62,12 @@ def test_change_feed_is_idempotent_and_keeps_genre_ids(spark, scratch, data_root
     wh = Warehouse(spark, scratch)
     loads.run_catalog_load(CatalogLoad(inputs), wh)
     old_ids = rows(wh.read("genres"))
-    loads.apply_change_feed(wh, inputs.catalog_changes, inputs.lookup_replies)
-    once = rows(loads.stored_table(wh, "movies"))
-    loads.apply_change_feed(wh, inputs.catalog_changes, inputs.lookup_replies)
-    assert rows(loads.stored_table(wh, "movies")) == once
+    service = stored_service(inputs.lookup_replies, F.current_timestamp())
+    loads.refresh_warehouse(wh, inputs.catalog_changes, service)
+    once, files = rows(loads.movies_with_counts(wh)), wh.manifest()["ratings"]
+    loads.refresh_warehouse(wh, inputs.catalog_changes, service)
+    assert rows(loads.movies_with_counts(wh)) == once
+    assert wh.manifest()["ratings"] == files
     new_ids = rows(wh.read("genres"))
     assert set(old_ids) <= set(new_ids)
     assert sorted(i for i, _ in new_ids) == list(range(1, len(new_ids) + 1))
@@ -66,6 +77,55 @@ def test_change_feed_is_idempotent_and_keeps_genre_ids(spark, scratch, data_root
     assert remaining.count() == 0
 
 
+def test_refresh_equals_a_full_load_of_the_changed_catalog(spark, scratch, data_root):
+    inputs = read_inputs(spark, f"{data_root}/sf0.001")
+    wh, full = Warehouse(spark, f"{scratch}/a"), Warehouse(spark, f"{scratch}/b")
+    loads.run_catalog_load(CatalogLoad(inputs), wh)
+    loads.refresh_warehouse(wh, inputs.catalog_changes, stored_service(inputs.lookup_replies, F.current_timestamp()))
+    # The current raw titles and genres: accepted catalog rows without changes, and winning upserts.
+    wins = winning_changes(valid_changes(inputs.catalog_changes))
+    kept = accepted_catalog(inputs.movie_catalog).join(wins, "movieId", "left_anti")
+    current = kept.unionByName(wins.where("op = 'upsert'").select("movieId", "title", "genres"))
+    loads.run_catalog_load(CatalogLoad(replace(inputs, movie_catalog=current)), full)
+    assert rows(loads.movies_with_counts(wh)) == rows(loads.movies_with_counts(full))
+    assert rows(loads.stored_table(wh, "ratings")) == rows(loads.stored_table(full, "ratings"))
+    assert wh.row_counts()["ratings"] == full.row_counts()["ratings"] == wh.read("ratings").count()
+    links = [w.read("movie_genres").join(w.read("genres"), "genre_id").select("movie_id", "genre_name") for w in (wh, full)]
+    assert rows(links[0]) == rows(links[1])
+
+
+def test_refresh_rewrites_only_buckets_of_movies_that_come_or_go(spark, scratch, monkeypatch):
+    """The ratings and changes are made up for the test: movie 5 is rated before it is in the catalog."""
+    monkeypatch.setattr(rating_store, "ROWS_PER_BUCKET", 1)
+    monkeypatch.setattr(rating_store, "LEAST_BUCKETS", 64)
+    moment = dt.datetime(2026, 1, 1)
+    ratings = [(u, m, 4.0, 1_000_000_000, moment) for u in range(3) for m in range(1, 6)] + [(None, None, None, None, moment)]
+    catalog = spark.createDataFrame([(m, f"Film {m} (2000)", "Drama") for m in range(1, 5)], schemas.MOVIE_CATALOG)
+    inputs = RawInputs(
+        catalog, spark.createDataFrame(ratings, schemas.USER_RATINGS),
+        spark.createDataFrame([], schemas.LOOKUP_REPLIES), spark.createDataFrame([], schemas.CATALOG_CHANGES),
+    )
+    wh = Warehouse(spark, scratch)
+    loads.run_catalog_load(CatalogLoad(inputs), wh)
+    asked = []
+
+    def service(keys):
+        asked.extend(r["t"] for r in keys.collect())
+        return stored_service(inputs.lookup_replies, F.current_timestamp())(keys)
+
+    def refresh(*feed):
+        before = set(wh.manifest()["ratings"])
+        loads.refresh_warehouse(wh, spark.createDataFrame([(*row, moment) for row in feed], schemas.CATALOG_CHANGES), service)
+        after = set(wh.manifest()["ratings"])
+        return len(before - after), len(after - before), {r["movieId"] for r in wh.read("ratings").collect()}
+
+    assert refresh((2, "Film 2 (2001)", "Drama", "upsert")) == (0, 0, {1, 2, 3, 4})
+    assert refresh((5, "Film 5 (2001)", "Comedy", "upsert"), (3, None, None, "delete")) == (1, 1, {1, 2, 4, 5})
+    assert refresh((3, "Film 3 (2000)", None, "upsert"))[2] == {1, 2, 3, 4, 5}
+    assert asked == ["Film 2", "Film 5"]
+    assert wh.row_counts()["ratings"] == 15 and wh.row_counts()["waiting_ratings"] == 1
+
+
 def test_ratings_append_is_restartable(spark, scratch, data_root):
     load = CatalogLoad(read_inputs(spark, f"{data_root}/sf0.001"))
     ratings = load.inputs.user_ratings
@@ -98,16 +158,24 @@ def test_empty_inputs(spark):
     assert [tuple(r) for r in reports.enrichment_coverage(load.movies).collect()] == [(None, None, None)]
 
 
-def test_load_stops_when_too_few_years_are_known(spark, scratch):
+@pytest.mark.parametrize("known,version", [(8, 0), (9, 1)])
+def test_load_stops_when_too_few_years_are_known(spark, scratch, known, version):
+    golden = golden_inputs(spark)
+    titles = [(k, f"Film {k} (2000)" if k < known else f"Film {k}", "Drama") for k in range(10)]
+    inputs = replace(golden, movie_catalog=spark.createDataFrame(titles, schemas.MOVIE_CATALOG))
     wh = Warehouse(spark, scratch)
-    with pytest.raises(LoadRejected, match="release year"):
-        loads.run_catalog_load(CatalogLoad(golden_inputs(spark)), wh, min_year_share=0.999)
-    assert wh.current_version() == 0
+    if version:
+        loads.run_catalog_load(CatalogLoad(inputs), wh)
+    else:
+        with pytest.raises(LoadRejected, match="8 of 10"):
+            loads.run_catalog_load(CatalogLoad(inputs), wh)
+        assert not os.listdir(scratch)
+    assert wh.current_version() == version
 
 
 def test_ratings_are_stored_by_movie_and_by_user(spark, scratch):
     source, target = Warehouse(spark, f"{scratch}/a"), Warehouse(spark, f"{scratch}/b")
-    loads.run_catalog_load(CatalogLoad(golden_inputs(spark)), source)
+    loads.run_catalog_load(CatalogLoad(golden_inputs(spark)), source, min_year_share=None)
     loads.store_with_layout(source, target)
     stored = rows(loads.stored_table(source, "ratings"))
     assert rows(loads.stored_table(target, "ratings")) == stored
