@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from cinemetric import schemas
 from cinemetric.operators import catalog as cat
-from cinemetric.operators import changes, clusters, enrich, genres, integrity, models, ratings, sketches
+from cinemetric.operators import changes, clusters, enrich, genres, integrity, models, ratings, similarity, sketches, title_match
 from cinemetric.plans import loads, lookups, reports, suite
 from cinemetric.plans.etl import CatalogLoad
 from cinemetric.plans.warehouse import Warehouse
 from cinemetric.schemas import BASE_MOVIE_COLUMNS
 from cinemetric.session import new_work_dir
-from cinemetric.sources.tables import read_inputs, table_path
+from cinemetric.sources.tables import read_fixed, read_inputs, table_path
 from cinemetric.streaming import jobs as streams
 
 
@@ -491,6 +491,22 @@ def duplicate_title_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     return clusters.title_clusters(keyed.select("movieId", "year", F.col("lookup_title").alias("clean_title")))
 
 
+def item_similarity_topk_blocked(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten movies most similar to each well-rated movie, by cosine similarity of their users' ratings."""
+    load = catalog_load(spark, base_dir)
+    latest = ratings.latest_ratings(load.inputs.user_ratings).where(F.col("rating").between(0, 5))
+    return similarity.similar_movies(latest.join(load.movie_ids, "movieId", "left_semi"))
+
+
+def approx_similar_movies_minhash(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of movies rated by largely the same people, over the ratings of users and film clubs."""
+    load = catalog_load(spark, base_dir)
+    clubs = read_fixed(spark, table_path(base_dir, "club_ratings"), schemas.USER_RATINGS)
+    rated = load.inputs.user_ratings.unionByName(clubs).where("userId is not null and rating is not null")
+    raters = rated.select("userId", "movieId").distinct()
+    return similarity.similar_audiences(raters.join(load.movie_ids, "movieId", "left_semi"))
+
+
 # -- report suite and ad hoc SQL --------------------------------------------------------
 
 
@@ -558,6 +574,14 @@ def lookup_quota_plan(spark: SparkSession, base_dir: str, daily_quota: int = 100
     return lookups.plan_calls(due, load.movies_keyed, load.all_totals, daily_quota)
 
 
+def lookup_title_match(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Metadata for current movies without a hit, from replies under another spelling or a neighbouring year."""
+    load = catalog_load(spark, base_dir)
+    wins = changes.winning_changes(changes.valid_changes(load.inputs.catalog_changes))
+    untouched = load.movies_keyed.join(wins.select("movieId"), "movieId", "left_anti")
+    return title_match.match_titles(untouched.unionByName(changes.derive_upserts(wins)), load.inputs.lookup_replies)
+
+
 def external_score_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
     load = catalog_load(spark, base_dir)
     return reports.external_score_agreement(load.movies, load.inputs.user_ratings, load.named_links)
