@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cinemetric import schemas
 from cinemetric.operators import catalog as cat
 from cinemetric.operators import changes, clusters, enrich, genres, integrity, models, ratings, similarity, sketches, title_match
-from cinemetric.plans import loads, lookups, reports, suite
+from cinemetric.plans import daily_load, loads, lookups, merges, reports, suite
 from cinemetric.plans.etl import CatalogLoad
 from cinemetric.plans.warehouse import Warehouse
 from cinemetric.schemas import BASE_MOVIE_COLUMNS
@@ -315,6 +315,31 @@ def warehouse_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     return loads.movies_with_counts(_refreshed_warehouse(spark, base_dir, "warehouse-refresh"))
 
 
+def refresh_preview(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every value of the movies, with their link and rating counts, that a refresh would change.
+
+    The refreshed tables are staged and never published.
+    """
+    load, warehouse = _loaded_warehouse(spark, base_dir, "refresh-preview")
+    tx = warehouse.begin()
+    loads.stage_refresh(tx, load.inputs.catalog_changes, lookups.stored_service(load.inputs.lookup_replies, F.current_timestamp()))
+    return loads.changed_values(loads.movies_with_counts(warehouse), loads.movies_with_counts(tx))
+
+
+def gated_daily_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ledger of loading the change feed day by day, where days with too many unknown years are held back."""
+    load, warehouse = _loaded_warehouse(spark, base_dir, "daily-load")
+    service = lookups.stored_service(load.inputs.lookup_replies, F.current_timestamp())
+    return daily_load.load_days(warehouse, load.inputs.catalog_changes, service)
+
+
+def merge_duplicate_movies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The movies that stay after double listings are merged, with all ids, genres and ratings they stand for."""
+    _, warehouse = _loaded_warehouse(spark, base_dir, "merge-duplicates")
+    merges.merge_movies(warehouse, duplicate_title_clusters(spark, base_dir))
+    return merges.merged_catalog(warehouse)
+
+
 def load_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
     warehouse = _refreshed_warehouse(spark, base_dir, "load-incremental")
     return loads.stored_table(warehouse, "movies").select(*BASE_MOVIE_COLUMNS)

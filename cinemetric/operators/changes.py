@@ -11,7 +11,7 @@ UPSERT = "upsert"
 DELETE = "delete"
 
 
-def _tie_order():
+def tie_order():
     """Ordering struct: smaller wins.  Latest time, then delete, then the smallest
     title (NULL last), then the smallest genres (NULL last)."""
     return F.struct(
@@ -31,7 +31,7 @@ def valid_changes(changes: DataFrame) -> DataFrame:
 
 def winning_changes(changes: DataFrame) -> DataFrame:
     """The last change of each movie under the tie order, as a partial ``min_by``."""
-    chosen = F.min_by(F.struct("op", "title", "genres", "changed_at"), _tie_order())
+    chosen = F.min_by(F.struct("op", "title", "genres", "changed_at"), tie_order())
     return changes.groupBy("movieId").agg(chosen.alias("w")).select(
         "movieId", "w.op", "w.title", "w.genres", "w.changed_at"
     )
@@ -67,7 +67,7 @@ def history(current: DataFrame, changes: DataFrame) -> DataFrame:
     and any kept change ends the previous one, so a delete only closes it.
     """
     kept = changes.groupBy("movieId", "changed_at").agg(
-        F.min_by(F.struct("op", "title", "genres"), _tie_order()).alias("w")
+        F.min_by(F.struct("op", "title", "genres"), tie_order()).alias("w")
     ).select("movieId", "changed_at", "w.op", "w.title", "w.genres")
     base = current.select(
         "movieId", "title", "genres", F.lit(None).cast("timestamp").alias("valid_from"), F.lit(UPSERT).alias("op")

@@ -17,7 +17,7 @@ from cinemetric.plans import rating_store
 from cinemetric.plans.etl import CatalogLoad, load_violations
 from cinemetric.plans.lookups import Service
 from cinemetric.plans.reports import quality_gate
-from cinemetric.plans.warehouse import Layout, LoadRejected, Warehouse
+from cinemetric.plans.warehouse import Layout, LoadRejected, Transaction, Warehouse
 from cinemetric.schemas import BASE_MOVIE_COLUMNS, MOVIE_COLUMNS, RATING_COLUMNS, RATINGS, TABLE_LABELS, USER_RATINGS
 
 STORED_TABLES = ("movies", "genres", "movie_genres", "ratings")
@@ -119,7 +119,14 @@ def run_summary(load: CatalogLoad, warehouse: Warehouse) -> DataFrame:
 
 
 def refresh_warehouse(warehouse: Warehouse, changes: DataFrame, service: Service) -> int:
-    """Bring all stored tables up to date with the change feed, as one new version.
+    """Bring all stored tables up to date with the change feed, as one new version."""
+    tx = warehouse.begin()
+    stage_refresh(tx, changes, service)
+    return tx.commit()
+
+
+def stage_refresh(tx: Transaction, changes: DataFrame, service: Service) -> None:
+    """Stage all tables as they are after the change feed.
 
     The result equals a full load of a catalog with the current titles and genres.
     Movies without changes keep their rows, the winning upserts are inserted or
@@ -130,8 +137,7 @@ def refresh_warehouse(warehouse: Warehouse, changes: DataFrame, service: Service
     without such ratings keep their files. Applying the same feed again changes
     nothing.
     """
-    movies = warehouse.read("movies")
-    tx = warehouse.begin()
+    movies, dimension, links = (tx.staged(name) for name in ("movies", "genres", "movie_genres"))
     tx.replace("catalog_changes", ch.winning_changes(ch.valid_changes(changes)))
     wins = tx.staged("catalog_changes")
     touched = wins.select("movieId")
@@ -143,10 +149,8 @@ def refresh_warehouse(warehouse: Warehouse, changes: DataFrame, service: Service
     tx.replace("movies", movies.join(touched, "movieId", "left_anti").unionByName(enriched))
     current = tx.staged("movies").select("movieId")
 
-    tx.replace("genres", genres.extend_genre_ids(warehouse.read("genres"), tx.staged("movies")))
-    kept_links = warehouse.read("movie_genres").join(
-        touched.withColumnRenamed("movieId", "movie_id"), "movie_id", "left_anti"
-    )
+    tx.replace("genres", genres.extend_genre_ids(dimension, tx.staged("movies")))
+    kept_links = links.join(touched.withColumnRenamed("movieId", "movie_id"), "movie_id", "left_anti")
     pairs = genres.movie_genre_names(upserted.select("movieId", "genres"))
     new_links = pairs.join(tx.staged("genres"), "genre_name").select(F.col("movieId").alias("movie_id"), "genre_id")
     tx.replace("movie_genres", kept_links.unionByName(new_links))
@@ -156,17 +160,36 @@ def refresh_warehouse(warehouse: Warehouse, changes: DataFrame, service: Service
         tx, current.join(before, "movieId", "left_anti"), before.join(current, "movieId", "left_anti")
     )
     _check({name: tx.staged(name) for name in STORED_TABLES})
-    return tx.commit()
 
 
-def movies_with_counts(warehouse: Warehouse) -> DataFrame:
-    """The stored movies with genre_links and rating_rows, the number of their links and ratings."""
-    links = warehouse.read("movie_genres").groupBy(F.col("movie_id").alias("movieId")).agg(F.count(F.lit(1)).alias("genre_links"))
-    rated = warehouse.read("ratings", RATINGS).groupBy("movieId").agg(F.count(F.lit(1)).alias("rating_rows"))
-    joined = stored_table(warehouse, "movies").join(links, "movieId", "left").join(rated, "movieId", "left")
+def movies_with_counts(tables: Warehouse | Transaction) -> DataFrame:
+    """The stored or staged movies with genre_links and rating_rows, the number of their links and ratings."""
+    read = tables.staged if isinstance(tables, Transaction) else tables.read
+    links = read("movie_genres").groupBy(F.col("movie_id").alias("movieId")).agg(F.count(F.lit(1)).alias("genre_links"))
+    rated = read("ratings").groupBy("movieId").agg(F.count(F.lit(1)).alias("rating_rows"))
+    joined = read("movies").select(*MOVIE_COLUMNS).join(links, "movieId", "left").join(rated, "movieId", "left")
     return joined.fillna(0, ["genre_links", "rating_rows"])
 
 
+def changed_values(before: DataFrame, after: DataFrame, key: str = "movieId") -> DataFrame:
+    """Every value that differs between two states of a table: key, field, old_value and new_value as text.
+
+    A row that only one state has is NULL in the other.
+    """
+
+    def texts(df: DataFrame, name: str) -> DataFrame:
+        return df.select(key, F.array(*(F.col(c).cast("string") for c in df.columns if c != key)).alias(name))
+
+    fields = [c for c in before.columns if c != key]
+    both = texts(before, "_old").join(texts(after, "_new"), key, "full")
+    values = [
+        F.struct(F.lit(c).alias("field"), F.col("_old")[k].alias("old_value"), F.col("_new")[k].alias("new_value"))
+        for k, c in enumerate(fields)
+    ]
+    rows = both.select(key, F.inline(F.array(*values)))
+    return rows.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+
+
 def cascade_delete(warehouse: Warehouse, movie_ids: list[int], genre_ids: list[int]) -> int:
     """Delete movies and genres with everything depending on them, as a new version.
 

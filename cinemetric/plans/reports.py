@@ -24,6 +24,7 @@ from cinemetric.operators.clusters import fold_case
 from cinemetric.operators.ratings import rounded_mean
 from cinemetric.operators.skew import salted_join
 from cinemetric.schemas import TABLE_LABELS
+from cinemetric.session import stored
 
 
 def _known_director():
@@ -75,9 +76,10 @@ def top_director(movies: DataFrame, k: int = 1) -> DataFrame:
     """Directors credited on the most movies, with their clean titles in movieId order.
 
     Directors are ranked on counts first; title lists are built only for the
-    ``k`` winners.
+    ``k`` winners. The credits are stored first, as looking them up takes longer
+    than both steps.
     """
-    credited = movies.where(_known_director()).select("Director", "movieId", "clean_title")
+    credited = stored(movies.where(_known_director()).select("Director", "movieId", "clean_title"), "credits")
     ranked = (
         credited.groupBy("Director")
         .agg(F.count_distinct("movieId").alias("movie_count"))

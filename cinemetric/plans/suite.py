@@ -2,21 +2,30 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinemetric.operators.ratings import movie_totals
 from cinemetric.plans import reports
+from cinemetric.session import stored
+
+log = logging.getLogger(__name__)
 
 SUITE_SCHEMA = "report string, status string, row_count long"
 
 
 def report_inputs(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The frames the reports read, derived from the four stored tables."""
+    """The frames the reports read, derived once from the four stored tables."""
     named = tables["movie_genres"].join(tables["genres"], "genre_id").select(
         F.col("movie_id").alias("movieId"), "genre_name"
     )
-    return {"movies": tables["movies"], "totals": movie_totals(tables["ratings"]), "named_links": named}
+    return {
+        "movies": tables["movies"],
+        "totals": stored(movie_totals(tables["ratings"]), "suite-totals"),
+        "named_links": stored(named, "suite-links"),
+    }
 
 
 def build_reports(tables: dict[str, DataFrame]) -> dict[str, "callable"]:
@@ -37,8 +46,8 @@ def build_reports(tables: dict[str, DataFrame]) -> dict[str, "callable"]:
 def run_report_suite(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """Write every report under ``out_dir/<report>``; one status row per report.
 
-    A report that fails is recorded as ``failed`` with a NULL row count and
-    the others still run.
+    A report that fails is recorded as ``failed`` with a NULL row count, its
+    error is logged, and the others still run.
     """
     status = []
     for name, build in build_reports(tables).items():
@@ -48,6 +57,7 @@ def run_report_suite(spark: SparkSession, tables: dict[str, DataFrame], out_dir:
             rows = spark.read.parquet(path).count()
             status.append((name, "ok", rows))
         except Exception:
+            log.exception("report %s failed", name)
             status.append((name, "failed", None))
     return spark.createDataFrame(status, SUITE_SCHEMA)
 
