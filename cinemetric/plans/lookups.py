@@ -2,8 +2,9 @@
 
 The replies of the metadata service are kept in the ``replies`` table of a
 warehouse. A run asks only for keys without a usable reply there and publishes
-each wave of answers before it asks for the next, so a run that is stopped
-repeats at most the calls of one wave.
+each wave of answers before it asks for the next. Answers of the wave under way
+are kept in files next to the tables (see ``live_service``), so a run that is
+stopped repeats no answered call.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from cinemetric.operators import enrich
 from cinemetric.operators.numbering import number_in_order
 from cinemetric.plans.warehouse import Warehouse
+from cinemetric.sources.lookup import Fetch, fetch_replies
 
 REPLIES = "replies"
 DUE = "due_keys"
@@ -36,13 +38,18 @@ def stored_service(replies: DataFrame, failed_at: Column) -> Service:
     return ask
 
 
+def live_service(warehouse: Warehouse, fetch: Fetch, partitions: int, **options) -> Service:
+    """The web service behind ``fetch``, called at a limited rate; see ``sources.lookup.fetch_replies``."""
+    return lambda keys: fetch_replies(keys, fetch, partitions, answers=f"{warehouse.root}/_answers", **options)
+
+
 def fetch_missing(
     warehouse: Warehouse, keys: DataFrame, service: Service, calls_per_wave: int | None = CALLS_PER_WAVE
 ) -> DataFrame:
     """Ask ``service`` for all ``keys`` without a usable stored reply; return the keys it was asked for.
 
     ``service`` takes a table of distinct (t, y) and returns one reply for each;
-    ``sources.lookup.fetch_replies`` is the live one. Its answers, failures too,
+    ``live_service`` makes the live one. Its answers, failures too,
     are appended to the warehouse. Without ``calls_per_wave`` all keys are one wave.
     """
     tx = warehouse.begin()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -35,6 +36,31 @@ def test_fetch_once_per_key_with_failures(spark):
     assert replies.where(F.col("fetched_at").isNull()).count() == 0
 
 
+def test_killed_task_repeats_no_answered_call(spark, scratch):
+    """The service is made up for the test: the machine goes down in the middle of the first run."""
+    keys = spark.createDataFrame([(f"Film {i}", i) for i in range(12)] + [("Busy", None)], "t string, y int")
+    warehouse, log = Warehouse(spark, f"{scratch}/warehouse"), f"{scratch}/calls"
+
+    def service(last_call):
+        def fetch(title, year):
+            with open(log, "a+") as calls:
+                calls.seek(0)
+                if len(calls.readlines()) == last_call:
+                    os._exit(1)
+                calls.write(f"{title}\n")
+            return (503, None) if title == "Busy" else (200, json.dumps({"Response": "True", "Title": title}))
+
+        return lookups.live_service(warehouse, fetch, partitions=1, delay=0.0)
+
+    with pytest.raises(Exception, match="crashed|exited|EOF|lost|aborted"):
+        lookups.fetch_missing(warehouse, keys, service(7))
+    lookups.fetch_missing(warehouse, keys, service(None))
+    calls = open(log).read().split("\n")[:-1]
+    assert sorted(c for c in calls if c != "Busy") == sorted(f"Film {i}" for i in range(12))
+    answers = {r["t"]: r["status"] for r in lookups.response_table(warehouse, keys).collect()}
+    assert answers == {f"Film {i}": 200 for i in range(12)} | {"Busy": 503}
+
+
 def test_stopped_run_repeats_no_answered_call(spark, scratch):
     keys = spark.createDataFrame([(f"Film {i}", None) for i in range(40)] + [("Broken", None)], "t string, y int")
     warehouse, calls, pauses = Warehouse(spark, scratch), spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0.0)
