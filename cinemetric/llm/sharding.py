@@ -1,21 +1,23 @@
-"""Even shards that keep linked documents together, with SQL functions only.
-
-Documents of one group, such as copies of a text, are linked. Whole groups are
-shared out first, the largest ones first, and documents without a group fill what
-room is left. The plan is made from the number of groups of each size, so it stays
-small however many groups there are. A group is cut only where no shard has room
-for all of it.
+"""Even shards by balanced label propagation, with SQL functions only.
+
+Documents of one group, such as copies of a text, are linked. Each starts with the
+label of a shard of its own. In each round the documents of a group take over the
+label that most of them have, among those of shards with room for all of them. A
+shard accepts the largest groups first until its quota is used up, and the others
+try again in the next round, until none can move. Documents without links fill what
+room is left. A group is cut only where no shard has room for all of it.
 """
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinemetric.llm.tables import stored
 
 _BUCKETS = 1024
+#: Groups that are sorted together when a shard has more applicants than room.
+GROUPS_PER_TASK = 100_000
 
 
 def _numbered(rows: DataFrame, group: str, name: str, id_col: str = "doc_id") -> DataFrame:
@@ -31,54 +33,71 @@ def _numbered(rows: DataFrame, group: str, name: str, id_col: str = "doc_id") ->
     )
 
 
-def _evenly(left: int, size: int, room: list[int]) -> list[int]:
-    """How many of left groups each shard takes so that the shards' rooms end up alike."""
-    low, high = 0, max(room)
-    while low < high:
-        level = (low + high) // 2
-        if sum(max(r - level, 0) // size for r in room) <= left:
-            high = level
-        else:
-            low = level + 1
-    return [max(r - low, 0) // size for r in room]
-
-
-def _in_turn(left: int, size: int, room: list[int]) -> list[int]:
-    """How many of left groups each shard takes if one shard is filled after the other."""
-    takes = []
-    for r in room:
-        takes.append(min(left, r // size))
-        left -= takes[-1]
-    return takes
+def _sums(groups: DataFrame, shards: int) -> list[int]:
+    """Rows of the groups of each shard."""
+    found = {r["shard"]: r["n"] for r in groups.groupBy("shard").agg(F.sum("size").alias("n")).collect()}
+    return [found.get(s, 0) for s in range(shards)]
 
 
-def plan_groups(sizes: dict[int, int], room: list[int]) -> list[tuple[int, int, int, int, int, int]]:
-    """Share out groups, given how many there are of each size, to shards with room for so many rows.
+def propagate(groups: DataFrame, room: list[int]) -> tuple[DataFrame, DataFrame]:
+    """Move groups(group, size, labels) to shards with room for so many rows; room is used up in place.
 
-    Returns (size, first, last, begin, end, shard): the shard gets the rows from
-    begin up to end of the groups of that size numbered first up to last. Groups
-    are spread evenly, unless filling shards in turn cuts fewer of them.
+    labels holds the shards that a group's documents start in, the most frequent
+    one first. Returns the groups with their shard, and those that fit nowhere:
+    there are fewer of them than shards.
     """
-    plans = []
-    for share in (_evenly, _in_turn):
-        free, plan = list(room), []
-        for size in sorted(sizes, reverse=True):
-            done = 0
-            for shard, k in enumerate(share(sizes[size], size, free)):
-                if k:
-                    plan.append((size, done, done + k, 0, size, shard))
-                    free[shard] -= k * size
-                    done += k
-            for number in range(done, sizes[size]):
-                begin = 0
-                while begin < size:
-                    shard = max(range(len(free)), key=free.__getitem__)
-                    end = min(size, begin + free[shard])
-                    plan.append((size, number, number + 1, begin, end, shard))
-                    free[shard] -= end - begin
-                    begin = end
-        plans.append(plan)
-    return min(plans, key=lambda plan: sum(end - begin < size for size, _, _, begin, end, _ in plan))
+    shards, turn, buckets = len(room), 0, None
+    settled, waiting = groups.withColumn("shard", F.lit(0)).limit(0), groups
+    while True:
+        free = F.array(*(F.lit(r).cast("long") for r in room))
+        size = F.col("size")
+        near = F.filter("labels", lambda s: free[s] >= size)
+        fitting = F.filter(F.sequence(F.lit(0), F.lit(shards - 1)), lambda s: free[s] >= size)
+        drawn = F.pmod(F.xxhash64("group", F.lit(turn)), F.size(fitting)).cast("int")
+        wish = F.when(F.size(near) > 0, F.get(near, 0)).when(F.size(fitting) > 0, F.get(fitting, drawn))
+        applied = stored(waiting.withColumn("shard", wish.cast("int")), "applicants")
+        wanted, number = _sums(applied, shards), applied.where("shard is not null").count()
+        if not number:
+            return settled, waiting
+        buckets = 1 if buckets == 0 else -(-number // (shards * GROUPS_PER_TASK))
+        # A crowded shard's quota is dealt out to buckets by what their groups need.
+        spread = applied.withColumn("_bucket", F.pmod(F.xxhash64("group"), F.lit(buckets)))
+        own = Window.partitionBy("shard", "_bucket")
+        total = F.array(*(F.lit(max(w, 1)).cast("long") for w in wanted))[F.col("shard")]
+        quota = F.floor(F.sum("size").over(own) * free[F.col("shard")] / total)
+        upto = F.sum("size").over(own.orderBy(F.desc("size"), "group"))
+        crowded = F.array(*(F.lit(w > r) for w, r in zip(wanted, room)))[F.col("shard")]
+        calm = spread.where(~crowded).withColumn("moves", F.lit(True))
+        tight = spread.where(crowded).withColumn("moves", upto <= quota)
+        judged = stored(calm.unionByName(tight).drop("_bucket"), "moves")
+        moved = judged.where("moves").drop("moves")
+        taken = _sums(moved, shards)
+        if not any(taken):
+            if buckets == 1:
+                # The largest applicant of each shard fits by itself.
+                first = F.row_number().over(Window.partitionBy("shard").orderBy(F.desc("size"), "group")) == 1
+                moved = stored(judged.withColumn("_first", first).where("_first").drop("_first", "moves"), "moves")
+                taken = _sums(moved, shards)
+            else:
+                buckets = 0
+                continue
+        for s, n in enumerate(taken):
+            room[s] -= n
+        settled = settled.unionByName(moved)
+        stays = applied.join(moved.select("group"), "group", "left_anti").drop("shard")
+        waiting, turn = stored(stays, "waiting"), turn + 1
+
+
+def cut(size: int, room: list[int]) -> list[tuple[int, int, int]]:
+    """Ranges (begin, end, shard) of a group that no shard has room for; the emptiest shards come first."""
+    ranges, begin = [], 0
+    while begin < size:
+        shard = max(range(len(room)), key=room.__getitem__)
+        end = min(size, begin + room[shard])
+        ranges.append((begin, end, shard))
+        room[shard] -= end - begin
+        begin = end
+    return ranges
 
 
 def balanced_shards(docs: DataFrame, group: Column, shards: int) -> DataFrame:
@@ -92,32 +111,33 @@ def balanced_shards(docs: DataFrame, group: Column, shards: int) -> DataFrame:
     rows = stored(docs.drop("shard", "slot", "group").withColumn("group", group), "rows")
     total = rows.count()
     room = [total // shards + (s < total % shards) for s in range(shards)]
-    groups = rows.where("group is not null").groupBy("group").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    groups = stored(_numbered(groups, "size", "number", "group"), "groups")
-    sizes = {r["size"]: r["groups"] for r in groups.groupBy("size").agg(F.count(F.lit(1)).alias("groups")).collect()}
-    plan = plan_groups(sizes, room)
-    names = ("size", "first", "last", "begin", "end", "shard")
-    columns = [pa.array([run[k] for run in plan], pa.int64()) for k in range(len(names))]
-    runs = F.broadcast(docs.sparkSession.createDataFrame(pa.table(columns, names=names)))
-    planned = groups.join(runs, "size").where("number >= first and number < last")
-    planned = stored(planned.select("group", "size", "begin", "end", F.col("shard").cast("int").alias("shard")), "planned")
-    placed = rows.join(planned.where("end - begin = size").select("group", "shard"), "group", "left")
-    if any(end - begin < size for size, _, _, begin, end, _ in plan):
-        cut = planned.where("end - begin < size").select(
-            "group", F.col("begin").alias("_begin"), F.col("end").alias("_end"), "shard"
+    sizes = list(room)
+    start = F.pmod(F.xxhash64(F.col("doc_id")), F.lit(shards)).cast("int").alias("label")
+    labels = rows.where("group is not null").groupBy("group", start).agg(F.count(F.lit(1)).alias("n"))
+    ordered = F.transform(F.sort_array(F.collect_list(F.struct((-F.col("n")).alias("less"), "label"))), lambda x: x["label"])
+    groups = labels.groupBy("group").agg(F.sum("n").alias("size"), ordered.alias("labels")).where("size > 1")
+    groups = stored(groups, "groups")
+    # Fewer groups than shards can be larger than a shard. They are cut first, while whole shards are free.
+    ranges = []
+    for large in groups.where(F.col("size") > max(room)).orderBy(F.desc("size"), "group").collect():
+        ranges += [(large["group"], *part) for part in cut(large["size"], room)]
+    settled, left = propagate(groups.where(F.col("size") <= max(sizes)), room)
+    for small in left.orderBy(F.desc("size"), "group").collect():
+        ranges += [(small["group"], *part) for part in cut(small["size"], room)]
+    placed = rows.join(settled.select("group", "shard"), "group", "left")
+    if ranges:
+        kind = rows.schema["group"].dataType.simpleString()
+        parts = F.broadcast(docs.sparkSession.createDataFrame(ranges, f"group {kind}, _begin long, _end long, _shard int"))
+        numbered = _numbered(rows.join(parts.select("group").distinct(), "group", "left_semi"), "group", "_at")
+        parted = numbered.join(parts, "group").where("_at >= _begin and _at < _end")
+        placed = placed.join(parts.select("group").distinct(), "group", "left_anti").unionByName(
+            parted.select(*rows.columns, F.col("_shard").alias("shard"))
         )
-        cut_groups = F.broadcast(cut.select("group").distinct())
-        parted = _numbered(rows.join(cut_groups, "group", "left_semi"), "group", "_at").join(F.broadcast(cut), "group")
-        parted = parted.where("_at >= _begin and _at < _end").select(*rows.columns, "shard")
-        placed = placed.join(cut_groups, "group", "left_anti").unionByName(parted)
     # Linked documents take the first slots of their shard; the others fill the rest.
     placed = stored(_numbered(placed.withColumn("shard", F.coalesce("shard", F.lit(-1))), "shard", "slot"), "placed")
-    held = [0] * shards
-    for _, first, last, begin, end, shard in plan:
-        held[shard] += (last - first) * (end - begin)
-    ends = [sum(room[: s + 1]) - sum(held[: s + 1]) for s in range(shards)]
+    ends = [sum(room[: s + 1]) for s in range(shards)]
     home = sum(((F.col("slot") >= end).cast("int") for end in ends[:-1]), F.lit(0))
-    shift = F.array(*(F.lit(room[s] - ends[s]).cast("long") for s in range(shards)))
+    shift = F.array(*(F.lit(sizes[s] - ends[s]).cast("long") for s in range(shards)))
     free = placed.where("shard = -1").withColumn("shard", home)
     free = free.withColumn("slot", F.col("slot") + F.element_at(shift, F.col("shard") + 1))
     both = placed.where("shard >= 0").unionByName(free)
