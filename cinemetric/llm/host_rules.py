@@ -2,8 +2,8 @@
 
 Every document is measured. Each host's share of documents that fail a rule is
 then shrunk towards that of all hosts by a beta prior, whose strength comes from
-how much the hosts differ. In hosts with a high shrunk share, the limits that a
-document must meet are tighter.
+how much the hosts differ. In hosts whose shrunk share lies far above those of the
+others, the limits that a document must meet are tighter.
 """
 
 from __future__ import annotations
@@ -26,7 +26,8 @@ REPEAT_WINDOW = 3
 #: fails in any host, above STRICT_LIMIT only in a suspect one.
 LIMIT = 0.2
 STRICT_LIMIT = 0.1
-SUSPECT_SHARE = 0.5
+#: A host is suspect if its shrunk share lies this many standard deviations of the prior above the prior's mean.
+SUSPECT_SPREADS = 2.0
 _BATCH_ROWS = 1000
 _SYMBOLS = np.zeros(256, dtype=np.int64)
 _SYMBOLS[list(b"#*$%&|<>")] = 1
@@ -83,7 +84,7 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def host_rates(measured: DataFrame) -> DataFrame:
-    """Return host, n, failed and rate: the shrunk share of the host's documents with failed = true.
+    """Return host, n, failed, rate and suspect; rate is the shrunk share of the host's documents with failed = true.
 
     The prior beta(a, b) has the mean and the spread of the hosts' shares, after
     the part of the spread that chance explains is taken off.
@@ -101,7 +102,8 @@ def host_rates(measured: DataFrame) -> DataFrame:
     between = max((spread or 0.0) - (chance or 0.0), 1e-6)
     strength = max(mean * (1 - mean) / between - 1, 1.0) if several else 1.0
     rate = (F.col("failed") + strength * mean) / (F.col("n") + strength)
-    return hosts.withColumn("rate", rate)
+    bound = mean + SUSPECT_SPREADS * (mean * (1 - mean) / (strength + 1)) ** 0.5
+    return hosts.withColumn("rate", rate).withColumn("suspect", F.col("rate") > bound)
 
 
 def quality_verdicts(docs: DataFrame, host: str = "source") -> DataFrame:
@@ -129,8 +131,8 @@ def quality_verdicts(docs: DataFrame, host: str = "source") -> DataFrame:
     noise = F.greatest(F.col("n_symbols"), 5 * F.col("n_dup_lines")) / F.greatest(F.col("n_words"), F.lit(1))
     measured = measures.withColumns({"base_failed": base, "noise": noise})
     rates = host_rates(measured.select("host", (base | (F.col("noise") > LIMIT)).alias("failed")))
-    judged = measured.join(rates.select("host", F.col("rate").alias("host_rate")), "host").withColumn(
-        "suspect_host", F.col("host_rate") > SUSPECT_SHARE
+    judged = measured.join(
+        rates.select("host", F.col("rate").alias("host_rate"), F.col("suspect").alias("suspect_host")), "host"
     )
     limit = F.when(F.col("suspect_host"), STRICT_LIMIT).otherwise(LIMIT)
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("noise") <= limit)).drop("host", "noise")
