@@ -1,8 +1,8 @@
 """Choosing documents that resemble good text by importance resampling.
 
 Two generative models over hashed n-grams are counted: one of documents labelled
-as good, one of the whole corpus. The n-grams are runs of three bytes, and pairs
-of words, of which only counts whether the second repeats the first. The
+as good, one of the whole corpus. The n-grams are runs of three bytes, words, and
+pairs of words; whether a word repeats the one before it counts besides. The
 logarithm of the models' ratio for a document is its importance weight. Adding
 Gumbel noise to it and keeping the k largest draws k documents without
 replacement with probabilities in proportion to the weights.
@@ -22,7 +22,9 @@ from cinemetric.llm.labelled import held_out, labelled_sample
 from cinemetric.llm.ordered_take import take_in_order
 from cinemetric.llm.tables import stored
 
-BUCKETS = 1 << 16
+BUCKETS = 1 << 17
+#: Words and their pairs share the upper half of the buckets, below the last two.
+_WORDS = BUCKETS // 2
 _REPEAT, _CHANGE = BUCKETS - 2, BUCKETS - 1
 TARGET_ROWS = 20_000
 _BATCH_ROWS = 500
@@ -35,12 +37,15 @@ def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     inside = row[2:] == row[:-2]
     run = raw.astype(np.int64)
     run = run[:-2] << 16 | run[1:-1] << 8 | run[2:]
-    run = (run * 0x2C1B3C6D >> 11) % (BUCKETS - 2)
+    run = (run * 0x2C1B3C6D >> 11) % _WORDS
     found = wordhash.words(texts, fold_case=False)
     word_row = found.row_of_word()
-    pair = np.where(found.hashes[1:] == found.hashes[:-1], _REPEAT, _CHANGE)
+    repeat = np.where(found.hashes[1:] == found.hashes[:-1], _REPEAT, _CHANGE)
     next_to = word_row[1:] == word_row[:-1]
-    return np.concatenate((run[inside], pair[next_to])), np.concatenate((row[2:][inside], word_row[1:][next_to]))
+    hashed = np.concatenate((found.hashes, wordhash.windows(found.hashes, 2)[next_to]))
+    hashed = (hashed % np.uint64(_WORDS - 2)).astype(np.int64) + _WORDS
+    of_pair = word_row[1:][next_to]
+    return np.concatenate((run[inside], hashed, repeat[next_to])), np.concatenate((row[2:][inside], word_row, of_pair, of_pair))
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
