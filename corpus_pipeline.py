@@ -24,6 +24,10 @@ from cinemetric.llm.tables import read_table, stored
 from cinemetric.llm.toxicity import fit_toxicity, score_toxicity
 
 
+#: Digests of toxic texts up to this many (16 bytes each) are sent to every executor; more are joined by a shuffle.
+BROADCAST_ROWS = 1_000_000
+
+
 def bundled(docs: DataFrame) -> DataFrame:
     """doc_id, text and one column, rest, with all others: no operator's own columns can clash with them."""
     others = [F.col(f"`{c}`").alias(f"c{k}") for k, c in enumerate(docs.columns) if c not in ("doc_id", "text")]
@@ -48,6 +52,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
     texts = docs.select("doc_id", "text", digest[0].alias("digest_1"), digest[1].alias("digest_2")).where("text is not null")
     scored = score_toxicity(texts, model, ["doc_id", "digest_1", "digest_2"])
     rejected = stored(scored.where("predicted = 1").select("digest_1", "digest_2").distinct(), "rejected")
+    if rejected.count() <= BROADCAST_ROWS:
+        rejected = F.broadcast(rejected)
     return docs.join(rejected, (digest[0] == rejected["digest_1"]) & (digest[1] == rejected["digest_2"]), "left_anti")
 
 
