@@ -11,20 +11,26 @@ from cinemetric.schemas import LOOKUP_FIELDS
 NOT_AVAILABLE = "N/A"
 
 
-def reply_object(body: Column) -> Column:
+def framed_reply(body: Column) -> Column:
+    """Body read as the first element of a JSON array; see ``reply_object``."""
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    framed = F.concat(F.lit("["), body, F.lit(',{"end":"'), F.sha2(body, 256), F.lit('"}]'))
+    return F.from_json(framed, "array<map<string,string>>", strict)
+
+
+def reply_object(body: Column, read: Column | None = None) -> Column:
     """Body parsed as a JSON object of texts; NULL when it is not an object.
 
     Non-string members keep their JSON text, and an explicit JSON null stays a
     key with a NULL value, so an absent member can be told from a null one.
     The body is read as the first of two array elements. The second holds a digest
     of the body, which no body can contain, so a body that closes the array itself
-    or goes on after its object is refused.
+    or goes on after its object is refused. ``read`` is a column that holds
+    ``framed_reply(body)`` already, so that the text is parsed only once.
     """
-    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    digest = F.sha2(body, 256)
-    framed = F.concat(F.lit("["), body, F.lit(',{"end":"'), digest, F.lit('"}]'))
-    read = F.from_json(framed, "array<map<string,string>>", strict)
-    whole = (F.size(read) == 2) & (F.try_element_at(F.try_element_at(read, F.lit(2)), F.lit("end")) == digest)
+    read = framed_reply(body) if read is None else read
+    end = F.try_element_at(F.try_element_at(read, F.lit(2)), F.lit("end"))
+    whole = (F.size(read) == 2) & (end == F.sha2(body, 256))
     return F.when(whole, F.try_element_at(read, F.lit(1)))
 
 
@@ -42,8 +48,7 @@ def reply_field(obj: Column, hit: Column, name: str) -> Column:
     return F.when(present, F.try_element_at(obj, F.lit(name))).otherwise(F.lit(NOT_AVAILABLE))
 
 
-def decoded_columns(status: Column, body: Column) -> list[Column]:
-    """``hit`` and the six metadata fields for a reply's status and body."""
-    obj = reply_object(body)
+def decoded_columns(status: Column, obj: Column) -> list[Column]:
+    """``hit`` and the six metadata fields for a reply's status and parsed body."""
     hit = reply_hit(status, obj)
     return [hit.alias("hit")] + [reply_field(obj, hit, f).alias(f) for f in LOOKUP_FIELDS]

@@ -60,9 +60,14 @@ def answer_keys(keys: DataFrame, replies: DataFrame) -> DataFrame:
 
 
 def decode_replies(replies: DataFrame) -> DataFrame:
-    """``hit`` and the six metadata fields of each reply row."""
+    """``hit`` and the six metadata fields of each reply row.
+
+    The body is parsed in a step of its own, as all fields read the result.
+    """
     keep = [c for c in replies.columns if c not in ("status", "body")]
-    return replies.select(*keep, *rf.decoded_columns(F.col("status"), F.col("body")))
+    read = replies.withColumn("_read", rf.framed_reply(F.col("body")))
+    parsed = read.select(*keep, "status", rf.reply_object(F.col("body"), F.col("_read")).alias("_object"))
+    return parsed.select(*keep, *rf.decoded_columns(F.col("status"), F.col("_object")))
 
 
 def reply_outcome(status, body):

@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from cinemetric import schemas
 from cinemetric.functions import timecols
-from cinemetric.functions.replies import decoded_columns
+from cinemetric.functions.replies import reply_hit, reply_object
 from cinemetric.operators import changes as ch
 from cinemetric.operators.catalog import derive_movies
 from cinemetric.operators.enrich import latest_replies
@@ -287,5 +287,5 @@ def stream_latest_reply(
     run_to_completion(stream.writeStream.foreachBatch(merge), checkpoint)
     current = warehouse.read(REPLY_TABLE)
     return current.select(
-        "t", "y", "status", "body", "fetched_at", decoded_columns(F.col("status"), F.col("body"))[0]
+        "t", "y", "status", "body", "fetched_at", reply_hit(F.col("status"), reply_object(F.col("body"))).alias("hit")
     )

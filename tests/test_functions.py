@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from cinemetric.functions import replies, text
+from cinemetric.functions import text
+from cinemetric.operators.enrich import decode_replies
 
 TITLES = [
     ("Amber Road (1995)", 1995, 1990, "Amber Road"),
@@ -101,8 +102,7 @@ REPLIES = [
 @pytest.mark.parametrize("status,body,hit,director", REPLIES)
 def test_reply_decoding(spark, status, body, hit, director):
     df = spark.createDataFrame([(status, body)], "status int, body string")
-    cols = replies.decoded_columns(F.col("status"), F.col("body"))
-    row = df.select(*cols).first()
+    row = decode_replies(df).first()
     assert row["hit"] is hit
     assert row["Director"] == director
 
