@@ -2,7 +2,7 @@
 
 A disguised word is seen as the output of a noisy channel. Its lattice holds,
 for each symbol, the letters it may stand for, and lets separators vanish and
-long runs of a letter shrink. The Viterbi path through the lattice under a
+long runs of a letter shrink. Runs of two may shrink if most letters are doubled. The Viterbi path through the lattice under a
 character trigram model is the restored word. A word of plain letters has a
 lattice with one path, so only the others are decoded.
 """
@@ -71,14 +71,25 @@ def character_model(docs: DataFrame) -> np.ndarray:
 
 
 _RUNS = re.compile(r"(.)\1*", re.S)
-_SPACED = re.compile(r"(?<!\S)\S(?:[ \t]\S){3,}(?!\S)")
+_SPACED = re.compile(r"(?<!\S)\S([ \t]{1,3})\S(?:\1\S)+(?![^\s.,;:!?)\]\"'])")
 _PUNCTUATION = "\"'.,;:?!()[]{}<>*#&%^~-_=$|/\\"
 _TRIPLE = re.compile(r"([^\W\d_])\1\1")
 
 
 def spaced_words(text: str) -> list[str]:
-    """Runs of four or more single characters with one space between them."""
-    return _SPACED.findall(text)
+    """Runs of three or more single characters with equal gaps of up to three spaces, returned with single spaces.
+
+    Punctuation may follow the last character.
+    """
+    return [" ".join(found[0].split()) for found in _SPACED.finditer(text)]
+
+
+def stretched(word: str) -> bool:
+    """Whether more than half of a word's letters are doubled or repeated further."""
+    if len(word) < 4:
+        return False
+    runs = [len(run[0]) for run in _RUNS.finditer(word)]
+    return 2 * sum(n > 1 for n in runs) > len(runs) > 1
 
 
 def core(token: str) -> str:
@@ -91,13 +102,14 @@ def core(token: str) -> str:
 def disguised(word: str) -> bool:
     """Whether a lower-case word has more than one path through its lattice, and a letter."""
     if word.isalpha():
-        return _TRIPLE.search(word) is not None
+        return _TRIPLE.search(word) is not None or stretched(word)
     return any(c.isalpha() for c in word) and any(c in LOOK_ALIKES or c in SEPARATORS for c in word)
 
 
 def restore(word: str, model: np.ndarray) -> str:
     """The most likely plain letters behind a lower-case word; unknown symbols end a word."""
     best: dict[tuple[int, int], tuple[float, str]] = {(_EDGE, _EDGE): (0.0, "")}
+    shrinks_from = 2 if stretched(word) else 3
     for run in _RUNS.finditer(word):
         char, length = run[1], len(run[0])
         choices: list[tuple[float, str]] = []
@@ -107,7 +119,7 @@ def restore(word: str, model: np.ndarray) -> str:
             letters = LOOK_ALIKES.get(char, "") or (char if char.isalpha() else " ")
             swap = _SWAP_COST if char in LOOK_ALIKES else 0.0
             for letter in letters:
-                if length < 3:
+                if length < shrinks_from:
                     choices.append((swap * length, letter * length))
                 else:
                     choices += [(swap + _SHRINK_COST, letter), (swap + 2 * _SHRINK_COST, letter * 2)]

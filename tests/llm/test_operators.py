@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cinemetric.llm.deobfuscation import character_model, restore
+from cinemetric.llm.deobfuscation import character_model, disguised, restore, spaced_words
 from cinemetric.llm.embedding_duplicates import embedding_duplicates
 from cinemetric.llm.host_rules import quality_verdicts
 from cinemetric.llm.importance import resample
@@ -125,7 +125,14 @@ def test_models_without_labels_still_judge_every_row(spark, docs):
 
 def test_disguised_words_are_restored(spark):
     model = character_model(spark.createDataFrame([("you are an idiot and a loser " * 50,)], "text string"))
-    assert [restore(word, model) for word in ("1d10t", "i.d.i.o.t", "looooser")] == ["idiot", "idiot", "loser"]
+    disguises = ("1d10t", "i.d.i.o.t", "iidiioott", "looooser", "lloosseerr")
+    assert [restore(word, model) for word in disguises] == ["idiot"] * 3 + ["loser"] * 2
+
+
+def test_spaced_and_doubled_letters_are_noticed():
+    assert spaced_words("an i d i o t  l o s e r, a  s  s\tend of x y") == ["i d i o t", "l o s e r", "a s s"]
+    assert spaced_words("i   d   i   o   t") == ["i d i o t"]
+    assert [disguised(word) for word in ("iidiioott", "committee", "success", "coffee", "aa", "")] == [True] + [False] * 5
 
 
 def test_embedding_links(spark):
