@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from cinemetric import schemas
 from cinemetric.operators import catalog as cat
 from cinemetric.operators import changes, clusters, enrich, genres, integrity, models, ratings, similarity, sketches, title_match
-from cinemetric.plans import daily_load, loads, lookups, merges, reports, suite
+from cinemetric.operators.skew import salted_join
+from cinemetric.plans import club_films, daily_load, loads, lookups, merges, movie_history, reports, suite
 from cinemetric.plans.etl import CatalogLoad
 from cinemetric.plans.warehouse import Warehouse
 from cinemetric.schemas import BASE_MOVIE_COLUMNS
-from cinemetric.session import new_work_dir
+from cinemetric.session import new_work_dir, stored
 from cinemetric.sources.tables import read_fixed, read_inputs, table_path
 from cinemetric.streaming import jobs as streams
 
@@ -397,8 +398,11 @@ def catalog_snapshot_asof(spark: SparkSession, base_dir: str, as_of: str = DEFAU
 
 
 def movie_history_scd(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All versions of every movie, from a stored history that the change feed is merged into."""
     load = catalog_load(spark, base_dir)
-    return changes.history(load.movies_base, changes.valid_changes(load.inputs.catalog_changes))
+    warehouse = Warehouse(spark, new_work_dir(spark, "movie-history"))
+    movie_history.start(warehouse, load.movies_base)
+    return movie_history.merge(warehouse, load.inputs.catalog_changes)
 
 
 # -- streams -------------------------------------------------------------------------
@@ -481,28 +485,27 @@ TRAIN_BEFORE = 1_704_067_200
 
 
 def labelled_ratings(load: CatalogLoad) -> DataFrame:
-    latest = ratings.latest_ratings(load.inputs.user_ratings)
-    return latest.join(load.movie_ids, "movieId").where(F.col("rating").between(0.5, 5.0))
+    """The latest rating of each user for each loaded movie, stored because training reads it repeatedly."""
+    latest = ratings.latest_ratings(load.inputs.user_ratings).where(F.col("rating").between(0.5, 5.0))
+    return stored(salted_join(latest, load.movie_ids, "movieId", "left_semi", load.hot_movies), "labelled-ratings")
 
 
 def rating_prediction(spark: SparkSession, base_dir: str) -> DataFrame:
     load = catalog_load(spark, base_dir)
     labelled = labelled_ratings(load)
     train = labelled.where(F.col("timestamp") < TRAIN_BEFORE)
-    test = (
-        labelled.where(F.col("timestamp").isNull() | (F.col("timestamp") >= TRAIN_BEFORE))
-        .join(train.select("userId").distinct(), "userId", "left_semi")
-        .join(train.select("movieId").distinct(), "movieId", "left_semi")
-    )
+    test = labelled.where(F.col("timestamp").isNull() | (F.col("timestamp") >= TRAIN_BEFORE)).select("userId", "movieId")
+    for key, hot in (("userId", load.hot_users), ("movieId", load.hot_movies)):
+        test = salted_join(test, train.select(key).distinct(), key, "left_semi", hot)
     mu, user_b, movie_b = models.fit_biases(train, hot_movies=load.hot_movies, hot_users=load.hot_users)
-    return models.predict(test.select("userId", "movieId"), mu, user_b, movie_b)
+    return models.predict(test, mu, user_b, movie_b, load.hot_movies, load.hot_users)
 
 
 def user_recommendations_topk(spark: SparkSession, base_dir: str) -> DataFrame:
     load = catalog_load(spark, base_dir)
     labelled = labelled_ratings(load)
     _, _, movie_b = models.fit_biases(labelled, hot_movies=load.hot_movies, hot_users=load.hot_users)
-    return models.recommend_unrated(load.ratings, movie_b, load.movie_ids, 10, load.hot_users)
+    return models.recommend_unrated(load.ratings, movie_b, load.movie_ids)
 
 
 def user_taste_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -523,6 +526,14 @@ def item_similarity_topk_blocked(spark: SparkSession, base_dir: str) -> DataFram
     return similarity.similar_movies(latest.join(load.movie_ids, "movieId", "left_semi"))
 
 
+def club_film_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten films for each film-club member, from what people with similar viewing watched."""
+    load = catalog_load(spark, base_dir)
+    clubs = read_fixed(spark, table_path(base_dir, "club_ratings"), schemas.USER_RATINGS)
+    path = new_work_dir(spark, "club-films")
+    return club_films.recommend_to_members(club_films.viewings(clubs, load.movie_ids), load.movie_ids, path)
+
+
 def approx_similar_movies_minhash(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pairs of movies rated by largely the same people, over the ratings of users and film clubs."""
     load = catalog_load(spark, base_dir)

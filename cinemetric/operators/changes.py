@@ -62,16 +62,16 @@ def derive_upserts(wins: DataFrame) -> DataFrame:
 def history(current: DataFrame, changes: DataFrame) -> DataFrame:
     """Versions of every movie with validity intervals.
 
-    The loaded row is a version with NULL ``valid_from``.  Per movie and
+    The loaded row is a version with NULL ``valid_from``, unless ``current`` says
+    since when it is valid.  Per movie and
     ``changed_at`` only the winning change is kept; an upsert starts a version
     and any kept change ends the previous one, so a delete only closes it.
     """
     kept = changes.groupBy("movieId", "changed_at").agg(
         F.min_by(F.struct("op", "title", "genres"), tie_order()).alias("w")
     ).select("movieId", "changed_at", "w.op", "w.title", "w.genres")
-    base = current.select(
-        "movieId", "title", "genres", F.lit(None).cast("timestamp").alias("valid_from"), F.lit(UPSERT).alias("op")
-    )
+    since = F.col("valid_from") if "valid_from" in current.columns else F.lit(None).cast("timestamp")
+    base = current.select("movieId", "title", "genres", since.alias("valid_from"), F.lit(UPSERT).alias("op"))
     events = kept.select(
         "movieId",
         F.coalesce("title", F.lit("Unknown")).alias("title"),
