@@ -117,20 +117,19 @@ def _cut(definition: str, capacity: int, end_id: int):
 
 
 def _place(plan: list[tuple[int, int, int, int, int, int]]):
+    """A function of length and number columns that gives each piece's sequence and its offset there."""
     table = np.array(sorted(plan), dtype=np.int64).reshape(-1, 6)
     span = int(table[:, 1].max(initial=0) + (table[:, 2] * table[:, 3]).max(initial=0)) + 1
     firsts = table[:, 0] * span + table[:, 1]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            length, number = (batch.column(c).to_numpy() for c in ("length", "number"))
-            row = table[np.searchsorted(firsts, length * span + number, side="right") - 1]
-            use, place = np.divmod(number - row[:, 1], row[:, 3])
-            columns = {name: batch.column(name) for name in batch.schema.names if name != "number"}
-            columns |= {"sequence_id": pa.array(row[:, 4] + use), "offset": pa.array(row[:, 5] + place * length)}
-            yield pa.RecordBatch.from_pydict(columns)
+    def places(lengths: pa.Array, numbers: pa.Array) -> pa.Array:
+        length, number = lengths.to_numpy(zero_copy_only=False), numbers.to_numpy(zero_copy_only=False)
+        row = table[np.searchsorted(firsts, length * span + number, side="right") - 1]
+        use, place = np.divmod(number - row[:, 1], row[:, 3])
+        found = [pa.array(row[:, 4] + use), pa.array(row[:, 5] + place * length)]
+        return pa.StructArray.from_arrays(found, names=["sequence_id", "offset"])
 
-    return run
+    return F.arrow_udf(places, "sequence_id long, offset long")
 
 
 def pack_documents(
@@ -165,6 +164,6 @@ def pack_documents(
     own = ["doc_id", "piece", "start", "length", "ids_crc32", *(["ids"] if with_ids else [])]
     number = (F.col("number") + F.col("base")).alias("number")
     numbered = pieces.select(*own, "task", "number").join(bases, ["length", "task"]).select(*own, number)
-    kinds = {f.name: f.dataType.simpleString() for f in numbered.schema.fields}
-    schema = ", ".join(f"{c} {kinds[c]}" for c in own) + ", sequence_id long, offset long"
-    return numbered.mapInArrow(_place(plan_sequences(counts, capacity)), schema)
+    # Only lengths and numbers go to Python; the token ids stay in the JVM.
+    placed = numbered.withColumn("_place", _place(plan_sequences(counts, capacity))("length", "number"))
+    return placed.select(*own, "_place.sequence_id", "_place.offset")
