@@ -86,7 +86,8 @@ def spaced_words(text: str) -> list[str]:
 
 def stretched(word: str) -> bool:
     """Whether more than half of a word's letters are doubled or repeated further."""
-    if len(word) < 4:
+    # Such a word has more than 1.5 letters for each different one, which is quicker to tell.
+    if len(word) < 4 or 2 * len(word) <= 3 * len(set(word)):
         return False
     runs = [len(run[0]) for run in _RUNS.finditer(word)]
     return 2 * sum(n > 1 for n in runs) > len(runs) > 1
