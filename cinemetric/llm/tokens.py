@@ -51,9 +51,10 @@ class WordEncoder:
         self.ends[[code for token, code in vocabulary.items() if token.endswith("</w>")]] = True
 
     def forget(self) -> None:
-        """Free the known words; tasks do so when they end, as a worker outlives them."""
+        """Free the known words and unused Arrow memory; tasks do so when they end, as a worker outlives them."""
         self.known.clear()
         self.held = 0
+        pa.default_memory_pool().release_unused()
 
     def _each(self, words: list[str]) -> Iterator[bytes]:
         coded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
