@@ -44,6 +44,23 @@ def test_neighbours_equal_all_pairs(spark, monkeypatch, block_movies, ratings_pe
     assert sorted(map(tuple, found.collect())) == plain_neighbours(rows)
 
 
+@pytest.mark.parametrize("ratings_per_meeting", [400, 100])
+def test_neighbours_of_cut_and_split_blocks(spark, monkeypatch, ratings_per_meeting):
+    """Neighbours are cut while a task runs; with 100 ratings a meeting, users are dealt too."""
+    for name, value in {"RATINGS_PER_MEETING": ratings_per_meeting, "RATINGS_PER_PACK": 100, "_PAIRS_AT_ONCE": 70, "_SUMS_AT_ONCE": 40, "_WAITING": 9}.items():
+        monkeypatch.setattr(similarity, name, value)
+    rng = random.Random(7)
+    rows = [(u, 3 * m - 50, rng.choice([0.0, 2.5, 5.0])) for u in range(70) for m in range(25) if rng.random() < 0.5 or m == 4]
+    found = similarity.similar_movies(spark.createDataFrame(rows, "userId long, movieId long, rating double"), k=4)
+    assert sorted(map(tuple, found.collect())) == plain_neighbours(rows, k=4)
+
+
+def test_blocks_follow_the_ratings():
+    """A table is copied once per block, so there must be few of them, however many movies there are."""
+    assert similarity.meeting_counts(516_000, 45_000_000, 730_000) == (8, 1)
+    assert similarity.meeting_counts(516_000, 45_000_000, 13_000_000) == (8, 3)
+
+
 def test_similar_audiences_are_found(spark, monkeypatch):
     """Programmes of films with one audience each, of which some films lose or gain raters."""
     monkeypatch.setattr(similarity, "MOVIES_PER_TASK", 10)
