@@ -10,21 +10,20 @@ from pyspark.sql import functions as F
 
 from cinemetric.operators.skew import frequent_keys, salted_join
 
-# Relative standard deviation of the HyperLogLog++ distinct counts.
+# Relative standard deviation of the HyperLogLog distinct counts.
 DISTINCT_RSD = 0.01
 
 
 def approx_distinct(df: DataFrame, key: str, value: str, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Approximate distinct non-null ``value``s per ``key`` with HyperLogLog++.
+    """Approximate distinct non-null ``value``s per ``key`` with HyperLogLog sketches.
 
     Sketches merge map-side, so a key with a large share of rows costs one
-    sketch per task.
+    sketch per task. A sketch of few values holds only these, so many rare keys
+    take no more room than their rows.
     """
-    return (
-        df.where(F.col(value).isNotNull())
-        .groupBy(key)
-        .agg(F.approx_count_distinct(value, rsd).alias("raters"))
-    )
+    log_size = min(max(math.ceil(2 * math.log2(1.04 / rsd)), 4), 21)
+    sketch = F.hll_sketch_agg(value, log_size)
+    return df.where(F.col(value).isNotNull()).groupBy(key).agg(F.hll_sketch_estimate(sketch).alias("raters"))
 
 
 def heavy_hitters(df: DataFrame, key: str, support: float = 0.01, slack: float = 0.0005) -> DataFrame:

@@ -38,6 +38,12 @@ def test_distinct_raters_error(spark, data_root):
     assert math.sqrt(sum(e * e for e in errs) / len(errs)) <= 0.03
 
 
+def test_sketches_of_few_values_hold_only_these(spark):
+    """Counts of rare keys are then exact, and there may be many such keys."""
+    rows = spark.range(60_000).select((F.col("id") % 400).alias("movieId"), (F.col("id") * 7919).alias("userId"))
+    assert {r["raters"] for r in sketches.approx_distinct(rows, "movieId", "userId").collect()} == {150}
+
+
 def test_quartiles_rank_error(spark, data_root):
     base = f"{data_root}/sf0.01"
     got = jobs.approx_rating_quantiles(spark, base).collect()
