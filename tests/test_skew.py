@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from cinemetric.operators import ratings, skew
 from cinemetric.operators.skew import frequent_keys, salted_join
+from cinemetric.plans import reports
 
 
 def half_on_one_movie(spark, n):
@@ -38,3 +40,33 @@ def test_same_rows_as_a_plain_join(spark, how):
         plain = rows.join(known, "movieId", how)
         assert got.columns == plain.columns
         assert got.exceptAll(plain).count() == 0 and plain.exceptAll(got).count() == 0
+
+
+def rated(spark, n=6_000):
+    user = F.when(F.col("id") % 50 == 0, None).otherwise(F.col("id") % 83)
+    time = F.when(F.col("id") % 70 == 1, None).otherwise(F.col("id") * 7_919_000 % 900_000_000)
+    return spark.range(n).select(user.alias("userId"), (F.col("id") % 41).alias("movieId"), (F.col("id") % 10 / 2).alias("rating"), time.alias("timestamp"))
+
+
+def named_links(spark):
+    return spark.createDataFrame([(m, g) for m in range(40) for g in ("Drama", "Crime", "War")[: m % 4]], "movieId long, genre_name string")
+
+
+GROUPINGS = {
+    "rating_sessions": lambda rows, links, parts: ratings.rating_sessions(rows, parts=parts),
+    "monthly_activity": lambda rows, links, parts: ratings.monthly_activity(rows, parts),
+    "genre_affinity": lambda rows, links, parts: reports.user_genre_affinity(rows, links, None, parts),
+    "genre_trend": lambda rows, links, parts: reports.genre_trend_by_rating_year(rows, links, None, parts),
+}
+
+
+@pytest.mark.parametrize("name", GROUPINGS)
+def test_grouped_parts_follow_the_rows(spark, monkeypatch, name):
+    """A larger table is grouped in more parts, not in larger ones, and gives the same rows."""
+    monkeypatch.setattr(skew, "ROWS_PER_PART", 500)
+    rows, links = rated(spark), named_links(spark)
+    parts = skew.part_count(rows)
+    assert parts == 12 and skew.part_count(rated(spark, 12_000)) == 24
+    dealt, plain = GROUPINGS[name](rows, links, parts), GROUPINGS[name](rows, links, None)
+    assert ", 12)" in dealt._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(str, dealt.collect())) == sorted(map(str, plain.collect())) != []
