@@ -6,6 +6,7 @@ import math
 import random
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 
 from cinemetric import schemas
@@ -61,6 +62,19 @@ def test_blocks_follow_the_ratings():
     assert similarity.meeting_counts(516_000, 45_000_000, 13_000_000) == (8, 3)
 
 
+def test_a_task_packs_what_it_reads():
+    """One pack per block and part of the users, with nothing lost between batches."""
+    rows = [{"movieId": m, "userId": u, "rating": 2.5, "length": 4.0, "block": m % 3, "piece": u % 2} for m in range(9) for u in range(8)]
+    table = pa.Table.from_pylist(rows).cast(pa.schema({"movieId": pa.int64(), "userId": pa.int64(), "rating": pa.float64(), "length": pa.float64(), "block": pa.int32(), "piece": pa.int32()}))
+    packs = pa.Table.from_batches(similarity._pack_blocks(iter(table.to_batches(max_chunksize=10))))
+    assert packs.num_rows == 6
+    found = set()
+    for pack in packs.to_pylist():
+        ids, _, users, places, _ = similarity._unpack(pa.chunked_array([[pack["ratings"]]], pa.binary()))
+        found |= {(int(ids[p]), int(u), pack["block"], pack["piece"]) for u, p in zip(users, places)}
+    assert found == {(r["movieId"], r["userId"], r["block"], r["piece"]) for r in rows}
+
+
 def test_similar_audiences_are_found(spark, monkeypatch):
     """Programmes of films with one audience each, of which some films lose or gain raters."""
     monkeypatch.setattr(similarity, "MOVIES_PER_TASK", 10)

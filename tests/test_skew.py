@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinemetric.operators import ratings, skew
-from cinemetric.operators.skew import frequent_keys, salted_join
+from cinemetric.operators.skew import dealt_by_key, frequent_keys, salted_join
 from cinemetric.plans import reports
 
 
@@ -70,3 +70,14 @@ def test_grouped_parts_follow_the_rows(spark, monkeypatch, name):
     dealt, plain = GROUPINGS[name](rows, links, parts), GROUPINGS[name](rows, links, None)
     assert ", 12)" in dealt._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(str, dealt.collect())) == sorted(map(str, plain.collect())) != []
+
+
+def test_rows_of_a_key_lie_together(spark):
+    """Only a frequent key is spread, and equal rows still meet."""
+    rows = spark.createDataFrame([(m, u) for m in range(30) for u in range(50)] * 2, "movieId long, userId long")
+    for hot, parts_of_7 in ((None, 1), ({7: 4}, 4)):
+        dealt = dealt_by_key(rows, "movieId", "userId", hot)
+        tasks = dealt.select("*", F.spark_partition_id().alias("task")).distinct()
+        assert dealt.count() == 3000 and tasks.count() == 1500
+        counts = dict(dealt.select("movieId", *dealt.columns[2:]).distinct().groupBy("movieId").count().collect())
+        assert counts.pop(7) == parts_of_7 and set(counts.values()) == {1}
