@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import math
+import pathlib
+import random
 
 from pyspark.sql import functions as F
 
 from cinemetric import jobs
-from cinemetric.operators import sketches
+from cinemetric.operators import models, sketches
+from cinemetric.session import checkpoint_root
 
 
 def test_heavy_hitters_bounds(spark, data_root):
@@ -91,3 +94,21 @@ def test_recommendations_exclude_rated_movies(spark, data_root):
     load = jobs.catalog_load(spark, base)
     assert recs.join(load.ratings, ["userId", "movieId"], "left_semi").count() == 0
     assert recs.groupBy("userId").count().agg(F.max("count")).first()[0] <= 10
+
+
+def test_recommendations_fill_the_gaps_between_rated_movies(spark):
+    """Only the offered ranks of each user are stored and looked up, also for somebody who rated nearly all."""
+    rng = random.Random(4)
+    scores = {m: rng.choice([-0.5, 0.0, 0.25, 1.0]) for m in range(40)}
+    best = sorted(range(45), key=lambda m: (-scores.get(m, 0.0), m))
+    rated = {1: set(range(43)), 2: set(range(45)), 3: {99}, 4: set(best[:6]), 5: {best[3], best[30], 99}, 6: {best[0], best[44]}}
+    rated |= {u: set(rng.sample(range(45), rng.randint(1, 40))) for u in range(7, 40)}
+    rows = spark.createDataFrame([(u, m) for u, movies in rated.items() for m in movies] * 2 + [(None, 1), (50, None)], "userId long, movieId long")
+    movie_b = spark.createDataFrame(list(scores.items()), "movieId long, b_movie double")
+    root = pathlib.Path(checkpoint_root(spark).removeprefix("file:")) / "cinemetric"
+    earlier = set(root.glob("unrated-ranks-*"))
+    found = models.recommend_unrated(rows, movie_b, spark.range(45).withColumnRenamed("id", "movieId"), hot_movies={5: 3})
+    expected = {(u, n + 1, m, scores.get(m, 0.0)) for u, movies in (rated | {50: set()}).items() for n, m in enumerate([m for m in best if m not in movies][:10])}
+    assert {tuple(r) for r in found.collect()} == expected and found.count() == len(expected)
+    (ranks,) = set(root.glob("unrated-ranks-*")) - earlier
+    assert spark.read.parquet(str(ranks)).count() == len(expected)
