catalog_etl: shuffle ratings once when they are loaded

Symptom: The shuffle of a catalog load grew faster than its input, as the input to the power 1.14.
Evidence: Once the movies were too many to broadcast, each rating was shuffled for the join with them and again to bring the folders of movies together, both times with its arrival time, which isn't stored.
Fix: Ratings and movies are dealt by the folders' parts before the join, and the result is written as it lies. The latest arrival is read while the ratings are counted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 632 -> 535 s, shuffle 3.49 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 1.39 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 336 -> 436 MB; at 6 GB of input CPU 2098 -> 1741 s, shuffle 21.30 -> 10.26 GB, spill 0.00 -> 0.00 GB, read 8.32 -> 8.26 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 403 -> 436 MB; with hot keys, at 1 GB of input CPU 583 -> 546 s, shuffle 3.40 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 1.35 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 336 -> 436 MB.

@@ -10,7 +10,7 @@ bucket. All other keys join as usual.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Rows of one key that one join task may get.
@@ -61,7 +61,12 @@ def dealt_by_key(df: DataFrame, key: str, by: str, hot: dict | None = None) -> D
 
 
 def salted_join(
-    big: DataFrame, small: DataFrame, on: str | list[str], how: str = "inner", hot: dict | None = None
+    big: DataFrame,
+    small: DataFrame,
+    on: str | list[str],
+    how: str = "inner",
+    hot: dict | None = None,
+    place: tuple[Column, int] | None = None,
 ) -> DataFrame:
     """Equi-join ``big`` with ``small`` on ``on``, splitting the rows of hot keys.
 
@@ -70,11 +75,16 @@ def salted_join(
     task that runs again deals its rows alike. Rows without a key match nothing;
     joins that keep them spread them evenly. Works for inner, left, left_semi and
     left_anti joins; results equal the unsalted join.
+
+    ``place`` gives a part, computed from the join columns, and the number of parts.
+    Both sides are then dealt into these parts, and so is the result: a next step that
+    needs the rows of a part together doesn't shuffle them again. Hot keys go on into
+    the parts after their own.
     """
     keys = [on] if isinstance(on, str) else list(on)
     lead = keys[0]
     keeps_unmatched = how in ("left", "left_anti")
-    if not hot and not keeps_unmatched:
+    if not hot and not keeps_unmatched and not place:
         return big.join(small, keys, how)
     if hot:
         kind = big.schema[lead].dataType.simpleString()
@@ -87,4 +97,9 @@ def salted_join(
     row_hash = F.xxhash64(*[F.col(c) for c in big.columns if c != "_buckets"])
     dealt = big.withColumn("_salt", F.pmod(row_hash, spread)).drop("_buckets")
     copied = small.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), buckets - 1))).drop("_buckets")
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+    if place:
+        part, parts = place
+        moved = F.pmod(part + F.col("_salt"), F.lit(parts)).cast("int")
+        dealt, copied = (df.withColumn("_part", moved).repartitionById(parts, F.col("_part")) for df in (dealt, copied))
+        keys.append("_part")
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt", "_part")

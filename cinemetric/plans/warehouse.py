@@ -136,16 +136,17 @@ class Transaction:
         return path, written.get["rows"]
 
     def write_folders(
-        self, table: str, df: DataFrame, by: list[str], counts: dict[str, Column], unwritten: tuple[str, ...] = ()
+        self, table: str, df: DataFrame, by: list[str], counts: dict[str, Column], dealt: bool = False
     ) -> tuple[dict[str, str], dict]:
         """Write ``df`` to one folder per value of ``by``, without adding them to a table yet.
 
         Returns the path of each folder by its name, such as ``bucket=3``, and the
-        results of the aggregates ``counts``, which may use the columns ``unwritten``.
-        Adaptive execution splits large folders over several tasks and files.
+        results of the aggregates ``counts``. Adaptive execution splits large folders
+        over several tasks and files, unless ``df`` is ``dealt`` by folder already.
         """
         path, seen = self._new_path(table), Observation()
-        out = df.hint("rebalance", *by).observe(seen, *(c.alias(name) for name, c in counts.items())).drop(*unwritten)
+        out = df if dealt else df.hint("rebalance", *by)
+        out = out.observe(seen, *(c.alias(name) for name, c in counts.items()))
         out.write.mode("errorifexists").partitionBy(*by).parquet(path)
         files = self.wh.spark.read.schema(df.schema).parquet(path).inputFiles()
         names = {"/".join(file.split("/")[-len(by) - 1 : -1]) for file in files}

@@ -126,6 +126,37 @@ def test_refresh_rewrites_only_buckets_of_movies_that_come_or_go(spark, scratch,
     assert wh.row_counts()["ratings"] == 15 and wh.row_counts()["waiting_ratings"] == 1
 
 
+@pytest.mark.parametrize("rows_per_part,files", [(10, 4), (100, 1), (10_000, 1)])
+def test_each_rating_is_stored_once_in_few_files(spark, scratch, monkeypatch, rows_per_part, files):
+    """The ratings are made up for the test: repeats, unknown movies, a frequent movie and rows without values."""
+    monkeypatch.setattr(rating_store, "ROWS_PER_PART", rows_per_part)
+    first, last = dt.datetime(2026, 1, 1, tzinfo=dt.UTC), dt.datetime(2026, 1, 2, tzinfo=dt.UTC)
+    given = [(u, m, 4.0, 1_000_000_000 + u, first) for u in range(10) for m in range(1, 31)]
+    given += [(7, 1, None, None, first)] * 9 + [(None, 1, 3.0, None, last), (None, None, None, None, first)]
+    deliveries = spark.createDataFrame(given, schemas.USER_RATINGS)
+    movies = spark.createDataFrame([(m,) for m in range(1, 25)], "movieId long")
+    wh = Warehouse(spark, scratch)
+    for hot in (None, {1: 2}):  # the second delivery is added to the first one's buckets
+        tx = wh.begin()
+        paths, latest = rating_store.add_ratings(tx, deliveries, movies, hot)
+        tx.commit()
+        assert latest == int(last.timestamp()) * 1_000_000
+        if not hot:
+            assert all(len(spark.read.parquet(path).inputFiles()) <= files for path in paths)
+    loaded, waiting = (wh.read(name, schemas.RATINGS) for name in rating_store.BUCKETED)
+    known = deliveries.select(*schemas.RATING_COLUMNS).join(movies, "movieId", "left_semi").select(*schemas.RATING_COLUMNS)
+    assert rows(loaded) == rows(known.union(known))
+    assert wh.row_counts() == {"ratings": loaded.count(), "waiting_ratings": waiting.count()}
+    assert loaded.count() + waiting.count() == 2 * len(given)
+
+
+def test_no_ratings_leave_both_tables_empty(spark, scratch):
+    tx = Warehouse(spark, scratch).begin()
+    movies = spark.createDataFrame([(1,)], "movieId long")
+    assert rating_store.add_ratings(tx, spark.createDataFrame([], schemas.USER_RATINGS), movies) == ([], None)
+    assert tx.rows == {"ratings": 0, "waiting_ratings": 0}
+
+
 def test_ratings_append_is_restartable(spark, scratch, data_root):
     load = CatalogLoad(read_inputs(spark, f"{data_root}/sf0.001"))
     ratings = load.inputs.user_ratings

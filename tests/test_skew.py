@@ -42,6 +42,23 @@ def test_same_rows_as_a_plain_join(spark, how):
         assert got.exceptAll(plain).count() == 0 and plain.exceptAll(got).count() == 0
 
 
+@pytest.mark.parametrize("hint", ["merge", "shuffle_hash"])
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_joined_rows_stay_in_their_part(spark, how, hint):
+    """One shuffle of each side serves the join and a next step that works by part."""
+    rows = half_on_one_movie(spark, 5_000)
+    known = spark.createDataFrame([(m, m % 3) for m in range(1, 60)] + [(None, 9)], "movieId long, kind long").hint(hint)
+    part = F.pmod(F.xxhash64("movieId"), F.lit(12))
+    for hot in ({1: 7}, None):
+        got, plain = salted_join(rows, known, "movieId", how, hot, (part, 12)), rows.join(known, "movieId", how)
+        assert got.columns == plain.columns
+        assert got.exceptAll(plain).count() == 0 and plain.exceptAll(got).count() == 0
+        assert got._jdf.queryExecution().executedPlan().toString().count("- Exchange ") == 2
+        tasks = got.where("movieId > 1").select(part.alias("part"), F.spark_partition_id().alias("task")).distinct().collect()
+        assert len(tasks) > 5 and all(r["part"] == r["task"] for r in tasks)
+        assert got.where("movieId = 1").select(F.spark_partition_id()).distinct().count() == (7 if hot else 1)
+
+
 def rated(spark, n=6_000):
     user = F.when(F.col("id") % 50 == 0, None).otherwise(F.col("id") % 83)
     time = F.when(F.col("id") % 70 == 1, None).otherwise(F.col("id") * 7_919_000 % 900_000_000)
