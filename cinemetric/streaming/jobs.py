@@ -30,6 +30,7 @@ from cinemetric.functions.replies import reply_hit, reply_object
 from cinemetric.operators import changes as ch
 from cinemetric.operators.catalog import derive_movies
 from cinemetric.operators.enrich import latest_replies
+from cinemetric.operators.skew import deal
 from cinemetric.plans.warehouse import Warehouse
 
 
@@ -51,6 +52,10 @@ def file_stream(spark: SparkSession, path: str, schema: StructType, max_files_pe
     return reader.parquet(p)
 
 
+#: Rows of a log that are grouped in one task, if few of them share a key.
+LOG_ROWS_PER_PART = 250_000
+
+
 class KeyedLog:
     """A table stored as one folder per micro-batch; the newest row of a key wins."""
 
@@ -68,6 +73,19 @@ class KeyedLog:
         newest = F.max_by(F.struct(*values), F.col("batch_id"))
         return rows.groupBy(*self.keys).agg(newest.alias("_v")).select(*self.keys, "_v.*")
 
+    def current_of_many(self) -> DataFrame:
+        """As ``current``, for a log in which most keys occur once.
+
+        Partial results would then be as many as the rows, so the rows are dealt into
+        parts of a fixed size and grouped there. A batch holds each key once, and a
+        log of one batch is returned as it is.
+        """
+        rows = self.spark.read.parquet(self.root)
+        if len({file.split("/")[-2] for file in rows.inputFiles()}) == 1:
+            return rows.drop("batch_id")
+        newest = [F.max_by(c, "batch_id").alias(c) for c in rows.columns if c not in self.keys and c != "batch_id"]
+        return deal(rows, -(-rows.count() // LOG_ROWS_PER_PART), *self.keys).groupBy(*self.keys).agg(*newest)
+
 
 def run_to_completion(stream_writer, checkpoint: str) -> None:
     """Process everything available now, then stop; progress is checkpointed."""
@@ -154,7 +172,7 @@ def first_arrivals(ratings: DataFrame, out_root: str, checkpoint: str) -> DataFr
     agg = ratings.groupBy(*EVENT_KEYS).agg(F.min("received_at").alias("received_at"))
     log = KeyedLog(ratings.sparkSession, f"{out_root}/{stream_name(checkpoint)}", EVENT_KEYS)
     run_to_completion(agg.writeStream.outputMode("update").foreachBatch(_keyed_sink(log)), checkpoint)
-    return log.current().select(*EVENT_KEYS, "received_at")
+    return log.current_of_many().select(*EVENT_KEYS, "received_at")
 
 
 WEEK = timecols.SECONDS_PER_WEEK

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from cinemetric import schemas
 from cinemetric.operators import ratings as rops
 from cinemetric.plans.etl import CatalogLoad
 from cinemetric.sources.tables import read_inputs
@@ -52,3 +55,23 @@ def test_first_arrivals_match_batch_dedupe(spark, scratch, data_root):
     expected = rops.dedupe_events(inputs.user_ratings).select(*streams.EVENT_KEYS, F.col("first_received_at"))
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0
+
+
+def test_events_of_a_log_are_grouped_in_parts_of_a_fixed_size(spark, scratch, monkeypatch):
+    """The ratings are made up for the test: copies, values that are missing, and an earlier copy read later."""
+    monkeypatch.setattr(streams, "LOG_ROWS_PER_PART", 10)
+    day = [dt.datetime(2026, 1, d, tzinfo=dt.UTC) for d in (1, 2, 3)]
+    odd = [(None, None, None, None), (1, 1, None, 7), (1, 1, 4.0, None)]
+    batches = [[(u, 1, 4.0, u, day[1]) for u in range(40)] + [(*event, day[1]) for event in odd * 2]]
+    batches.append([(u, 1, 4.0, u, day[0]) for u in range(5)] + [(u, 1, 4.0, u, day[2]) for u in range(5, 60)] + [(*event, day[0]) for event in odd])
+    plans, given = [], []
+    for batch in batches:
+        given += batch
+        spark.createDataFrame(batch, schemas.USER_RATINGS).coalesce(1).write.mode("append").parquet(f"{scratch}/src")
+        stream = streams.file_stream(spark, f"{scratch}/src/*", schemas.USER_RATINGS)
+        got = streams.first_arrivals(stream, f"{scratch}/out", f"{scratch}/chk")
+        want = rops.dedupe_events(spark.createDataFrame(given, schemas.USER_RATINGS)).select(*got.columns[:4], "first_received_at")
+        assert got.count() == want.count() and got.exceptAll(want).count() == 0
+        plans.append(got._jdf.queryExecution().executedPlan().toString())
+    assert "Exchange" not in plans[0] and "Aggregate" not in plans[0]  # a batch has each event once
+    assert ", 11)" in plans[1] and plans[1].count("- Exchange") == 1 and "SortAggregate" not in plans[1]  # 43 and 63 rows
