load_layout: check and count stored tables without reading them again

Symptom: Storing the tables in their layout read 49.0 million rows for 6 million ratings.
Evidence: The checks of a load read every stored table two or three times, once for each rule, and the row counts at the end read all tables that had just been written, though their rows were counted on the way.
Fix: A key and the values that a table needs are checked in one pass. Row counts come from the commit record.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1779 -> 941 s, shuffle 5.15 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 4.05 GB, longest task 22 -> 10 s, peak JVM execution memory of a task 369 -> 436 MB; at 6 GB of input CPU 5690 -> 3113 s, shuffle 31.18 -> 20.13 GB, spill 0.00 -> 0.00 GB, read 24.12 -> 23.93 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 403 -> 436 MB; with hot keys, at 1 GB of input CPU 1092 -> 917 s, shuffle 4.99 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 3.85 -> 3.91 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -8,7 +8,8 @@ plan that reads only those, and nothing runs until an action or a write.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -132,23 +133,20 @@ def load_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """
     movies, genres_t, bridge = tables["movies"], tables["genres"], tables["movie_genres"]
 
-    def repeated(df: DataFrame, keys: list[str]) -> DataFrame:
-        return df.groupBy(*keys).count().where(F.col("count") > 1).agg(F.count(F.lit(1)).alias("n"))
+    def checked(df: DataFrame, keys: list[str], required: list[str], key_rule: str, null_rule: str | None = None) -> DataFrame:
+        """Repeated keys and rows without a required value, found in one pass over ``df``."""
+        missing = F.count_if(reduce(or_, (F.col(c).isNull() for c in required)))
+        groups = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), missing.alias("missing"))
+        found = {key_rule: F.count_if(F.col("n") > 1)}
+        if null_rule:
+            found[null_rule] = F.coalesce(F.sum("missing"), F.lit(0))
+        counts = [F.struct(F.lit(rule).alias("rule"), n.cast("long").alias("violations")) for rule, n in found.items()]
+        return groups.agg(F.array(*counts).alias("found")).select(F.inline("found"))
 
     checks = [
-        ("movies_key", repeated(movies, ["movieId"])),
-        ("movies_title_not_null", movies.agg(F.count_if(F.col("title").isNull() | F.col("movieId").isNull()).alias("n"))),
-        ("genres_key", repeated(genres_t, ["genre_id"])),
-        ("genres_name_unique", repeated(genres_t, ["genre_name"])),
-        ("genres_name_not_null", genres_t.agg(F.count_if(F.col("genre_name").isNull()).alias("n"))),
-        ("movie_genres_key", repeated(bridge, ["movie_id", "genre_id"])),
-        (
-            "movie_genres_not_null",
-            bridge.agg(F.count_if(F.col("movie_id").isNull() | F.col("genre_id").isNull()).alias("n")),
-        ),
+        checked(movies, ["movieId"], ["title", "movieId"], "movies_key", "movies_title_not_null"),
+        checked(genres_t, ["genre_id"], ["genre_name"], "genres_key", "genres_name_not_null"),
+        checked(genres_t, ["genre_name"], ["genre_name"], "genres_name_unique"),
+        checked(bridge, ["movie_id", "genre_id"], ["movie_id", "genre_id"], "movie_genres_key", "movie_genres_not_null"),
     ]
-    out = None
-    for rule, df in checks:
-        row = df.select(F.lit(rule).alias("rule"), F.col("n").cast("long").alias("violations"))
-        out = row if out is None else out.unionByName(row)
-    return out
+    return reduce(DataFrame.unionByName, checks)

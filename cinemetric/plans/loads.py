@@ -82,14 +82,13 @@ def run_catalog_load(
 
 
 def stored_counts(warehouse: Warehouse) -> DataFrame:
-    """Row count of each stored table, labelled as the count report labels them."""
-    branches = [
-        stored_table(warehouse, name).agg(F.count(F.lit(1)).alias("record_count")).select(
-            F.lit(label).alias("table_name"), "record_count"
-        )
-        for label, name in TABLE_LABELS
-    ]
-    return reduce(DataFrame.unionByName, branches)
+    """Row count of each stored table, labelled as the count report labels them.
+
+    The rows were counted while they were written, so no table is read.
+    """
+    written = warehouse.row_counts()
+    rows = [(label, written[name]) for label, name in TABLE_LABELS]
+    return warehouse.spark.createDataFrame(rows, "table_name string, record_count long")
 
 
 def run_summary(load: CatalogLoad, warehouse: Warehouse) -> DataFrame:

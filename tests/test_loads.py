@@ -14,7 +14,7 @@ from cinemetric.operators.catalog import accepted_catalog
 from cinemetric.operators.changes import valid_changes, winning_changes
 from cinemetric.plans import loads
 from cinemetric.plans import rating_store
-from cinemetric.plans.etl import CatalogLoad
+from cinemetric.plans.etl import CatalogLoad, load_violations
 from cinemetric.plans.lookups import stored_service
 from cinemetric.plans.warehouse import LoadRejected, Warehouse
 from cinemetric.sources.tables import RawInputs, read_inputs
@@ -204,6 +204,37 @@ def test_load_stops_when_too_few_years_are_known(spark, scratch, known, version)
     assert wh.current_version() == version
 
 
+def test_checks_read_each_table_once(spark, scratch):
+    """The broken tables are made up for the test; genres are read once per key."""
+    tables = {
+        "movies": ([(1, "A"), (1, "A"), (None, "B"), (None, None), (2, None)], "movieId long, title string"),
+        "genres": ([(1, "War"), (1, "Crime"), (2, "War"), (3, None)], "genre_id int, genre_name string"),
+        "movie_genres": ([(1, 1), (1, 1), (None, 1), (2, None), (None, None)], "movie_id long, genre_id int"),
+    }
+    for name, (values, schema) in tables.items():
+        spark.createDataFrame(values, schema).write.parquet(f"{scratch}/{name}")
+    found = load_violations({name: spark.read.parquet(f"{scratch}/{name}") for name in tables})
+    assert dict(map(tuple, found.collect())) == {
+        "movies_key": 2, "movies_title_not_null": 3,
+        "genres_key": 1, "genres_name_unique": 1, "genres_name_not_null": 1,
+        "movie_genres_key": 1, "movie_genres_not_null": 3,
+    }
+    assert found._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 4
+    empty = load_violations({name: spark.createDataFrame([], schema) for name, (_, schema) in tables.items()})
+    assert sorted(r["violations"] for r in empty.collect()) == [0] * 7
+
+
+def test_counts_equal_the_stored_rows(spark, scratch):
+    source, target = Warehouse(spark, f"{scratch}/a"), Warehouse(spark, f"{scratch}/b")
+    loads.run_catalog_load(CatalogLoad(golden_inputs(spark)), source, min_year_share=None)
+    loads.cascade_delete(source, [1], [2])
+    loads.store_with_layout(source, target)
+    for warehouse in (source, target):
+        counts = loads.stored_counts(warehouse)
+        assert dict(map(tuple, counts.collect())) == {label: warehouse.read(name).count() for label, name in loads.TABLE_LABELS}
+        assert not counts.inputFiles()
+
+
 def test_ratings_are_stored_by_movie_and_by_user(spark, scratch):
     source, target = Warehouse(spark, f"{scratch}/a"), Warehouse(spark, f"{scratch}/b")
     loads.run_catalog_load(CatalogLoad(golden_inputs(spark)), source, min_year_share=None)
